@@ -35,8 +35,7 @@ class LoadResult:
 
 def batch_of(spec: TableSpec, staged: DataFrame) -> DataFrame:
     """Staged rows bound by name and cast to the stored types; run_date is dropped."""
-    return conform(staged, spec.staged if spec is not TRACKS else spec.stored,
-                   f"staged batch for {spec.name}", keep=("run_date",)).drop("run_date")
+    return conform(staged, spec.staged, f"staged batch for {spec.name}", keep=("run_date",)).drop("run_date")
 
 
 def to_warehouse_rows(spec: TableSpec, rows: DataFrame) -> DataFrame:
