@@ -98,7 +98,8 @@ def ingest_feed(spark: SparkSession, pages: DataFrame, answers: DataFrame, stagi
     results = []
     for name in targets:
         spec = SPECS[name]
-        result = load_table(spark, warehouse, spec, staging.read(spec.staged_name, run_date), on_invalid)
+        staged = staging.read(spec.staged_name, run_date, schema=spec.staged)
+        result = load_table(spark, warehouse, spec, staged, on_invalid)
         results.append((name, report.rows[spec.staged_name], result.inserted_rows))
     return spark.createDataFrame(results, "table_name string, staged_rows bigint, inserted_rows bigint")
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
+
+from playstar.sources import fs
 
 STAGED_TABLES = ("staged_albums", "staged_artists", "staged_tracks", "staged_plays")
 
@@ -25,8 +28,17 @@ class StagingArea:
          .partitionBy("run_date")
          .parquet(self.path(table)))
 
-    def read(self, table: str, run_date: dt.date | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.path(table))
+    def read(self, table: str, run_date: dt.date | None = None,
+             schema: T.StructType | None = None) -> DataFrame:
+        """A staged table, or one day of it. With ``schema`` (the staged columns),
+        a day that staged no rows reads as an empty batch."""
+        if schema is not None:
+            full = T.StructType(schema.fields + [T.StructField("run_date", T.DateType())])
+            if not any(name.startswith("run_date=") for name in fs.list_names(self.spark, self.path(table))):
+                return self.spark.createDataFrame([], full)
+            df = self.spark.read.schema(full).parquet(self.path(table))
+        else:
+            df = self.spark.read.parquet(self.path(table))
         if run_date is not None:
             # A partition filter: only that day's folder is listed and read.
             df = df.where(F.col("run_date") == F.lit(run_date).cast("date"))
