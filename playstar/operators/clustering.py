@@ -1,25 +1,29 @@
-"""Lloyd's k-means with a deterministic start, as DataFrame passes.
+"""Lloyd's k-means with a deterministic start, as distributed passes.
 
-The k centres are a bounded set (k rows), so they travel inside each pass as
-literal expressions; every pass is one distributed aggregation over the
-points, whose lineage never grows (points are read afresh, centres are
-constants).
+The k centres are a bounded set (k rows of a few values) that travels to the
+tasks with each pass. Inside a task, numpy assigns the partition's points to
+their nearest centre and returns only per-cluster partial sums and counts
+(k rows per task); the driver adds those up into the next centres. The points
+never move, and no pass depends on the previous pass's plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
 
-def _squared_distance(features: list[str], centre: list[float]) -> Column:
-    return sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(features, centre))
 
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Index of the nearest centre per row, ties to the lowest index."""
+    squared = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
+    return squared.argmin(axis=1)
 
-def nearest_centre(features: list[str], centres: list[list[float]]) -> Column:
-    """Index of the nearest centre, ties to the lowest index."""
-    candidates = [F.struct(_squared_distance(features, c).alias("d"), F.lit(i).alias("i"))
-                  for i, c in enumerate(centres)]
-    return (F.least(*candidates) if len(candidates) > 1 else candidates[0]).getField("i")
+
+def _partials_schema(features: list[str]) -> str:
+    return "cluster int, n long, changed long, " + ", ".join(f"s_{c} double" for c in features)
 
 
 def kmeans(points: DataFrame, key: str, features: list[str], k: int, max_passes: int = 50) -> DataFrame:
@@ -31,23 +35,46 @@ def kmeans(points: DataFrame, key: str, features: list[str], k: int, max_passes:
     Stops when a pass changes no assignment, or after ``max_passes``.
     """
     seeds = points.orderBy(key).limit(k).collect()
-    centres = [[float(row[c]) for c in features] for row in seeds]
-    previous: list[list[float]] | None = None
+    centres = np.array([[float(row[c]) for c in features] for row in seeds])
+    k = len(centres)
+    vectors = points.select(key, *[F.col(c).cast("double").alias(c) for c in features])
+    previous: np.ndarray | None = None
     for _ in range(max_passes):
-        assigned = nearest_centre(features, centres)
-        changed = (F.lit(1) if previous is None
-                   else (assigned != nearest_centre(features, previous)).cast("int"))
-        stats = (points.select(assigned.alias("cluster"), changed.alias("changed"), *features)
-                 .groupBy("cluster")
-                 .agg(F.sum("changed").alias("changed"), *[F.avg(c).alias(c) for c in features])
-                 .collect())
-        moved = sum(row["changed"] for row in stats)
-        means = {row["cluster"]: [float(row[c]) for c in features] for row in stats}
-        previous, centres = centres, [means.get(i, centres[i]) for i in range(len(centres))]
+        current, before = centres, previous
+
+        def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for pdf in batches:
+                x = pdf[features].to_numpy(dtype=float)
+                assign = _nearest(x, current)
+                changed = len(x) if before is None else int((assign != _nearest(x, before)).sum())
+                sums = np.zeros((len(current), len(features)))
+                np.add.at(sums, assign, x)
+                out = pd.DataFrame(sums, columns=[f"s_{c}" for c in features])
+                out.insert(0, "changed", [changed] + [0] * (len(current) - 1))
+                out.insert(0, "n", np.bincount(assign, minlength=len(current)))
+                out.insert(0, "cluster", np.arange(len(current), dtype=np.int32))
+                yield out
+
+        totals = (vectors.mapInPandas(partials, _partials_schema(features))
+                  .groupBy("cluster").agg(F.sum("n").alias("n"), F.sum("changed").alias("changed"),
+                                          *[F.sum(f"s_{c}").alias(f"s_{c}") for c in features])
+                  .collect())
+        moved = sum(row["changed"] for row in totals)
+        new = centres.copy()
+        for row in totals:
+            if row["n"]:
+                new[row["cluster"]] = [row[f"s_{c}"] / row["n"] for c in features]
+        previous, centres = centres, new
         if moved == 0:
             break
-    final = nearest_centre(features, previous)
-    distance = F.sqrt(sum(F.when(F.col("cluster") == i, _squared_distance(features, c)).otherwise(0.0)
-                          for i, c in enumerate(centres)))
-    return (points.select(key, *features, final.cast("int").alias("cluster"))
-            .select(key, "cluster", distance.alias("distance")))
+    assigning, final = previous, centres
+
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            x = pdf[features].to_numpy(dtype=float)
+            assign = _nearest(x, assigning)
+            distance = np.sqrt(((x - final[assign]) ** 2).sum(-1))
+            yield pd.DataFrame({key: pdf[key], "cluster": assign.astype(np.int32), "distance": distance})
+
+    key_type = points.schema[key].dataType.simpleString()
+    return vectors.mapInPandas(label, f"{key} {key_type}, cluster int, distance double")
