@@ -1,30 +1,27 @@
 """Exact k-nearest neighbours by Euclidean distance, without comparing all pairs.
 
-Points are bucketed on a grid over the highest-variance dimensions. A query
-vector first looks at the cells within ring 1 around its own; its answer is
-final when the k-th candidate distance is below the distance from the vector
-to the edge of the searched block (any point outside the block is at least
-that far away). Unfinished vectors search wider rings (2, 4, 8, ...), and a
-block that covers the whole grid is final by construction, so the result is
-exact.
+Vectors are bucketed on a grid over the highest-variance dimensions. Round 1:
+every query vector searches the cells within one ring of its own; its answer
+is final when its k-th candidate distance is below the distance from the
+vector to the edge of the searched block (anything outside the block is at
+least that far). Round 2: an unfinished vector already knows an upper bound
+on its k-th distance (the k-th candidate of round 1), so it jumps straight to
+the ring whose block edge lies beyond that bound, which makes its answer
+final; a vector with too few candidates searches the whole grid. The result
+is exact after two rounds.
 
 Identical vectors are collapsed first: a vector shared by many points (a
-third of the table, say) becomes one query, and its points take their
-neighbours from their twins (distance 0, smallest ids first) before any other
-vector, so no group of copies is ever paired with itself.
+third of the table, say) is one query, and its points take their neighbours
+from their twins (distance 0, smallest ids first) before any other vector, so
+a group of copies is never paired with itself.
 """
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def _distance(a: str, b: str, dims: int) -> Column:
-    return F.sqrt(sum((F.col(a)[i] - F.col(b)[i]) ** 2 for i in range(dims)))
-
-
 def exact_knn(points: DataFrame, key: str, features: list[str], k: int = 5,
               grid_dims: int = 3, per_cell: int = 8) -> DataFrame:
     """Rows (key, rank, neighbor_id, distance): the k nearest other points of each point.
@@ -33,85 +30,83 @@ def exact_knn(points: DataFrame, key: str, features: list[str], k: int = 5,
     have no NULL key or feature.
     """
     dims = len(features)
-    vec = points.select(F.col(key).alias("id"), F.array(*[F.col(c).cast("double") for c in features]).alias("v"))
-    vec = vec.checkpoint(eager=True)
-    total = vec.count()
-    if total == 0:
-        return vec.select(F.col("id").alias(key), F.lit(0).alias("rank"), F.lit(None).cast("string").alias("neighbor_id"),
-                          F.lit(None).cast("double").alias("distance")).limit(0)
-
-    # The first k+1 ids of each distinct vector: a bounded top-k per group.
-    by_vector = Window.partitionBy("v").orderBy("id")
-    heads = vec.withColumn("r", F.row_number().over(by_vector)).where(F.col("r") <= k + 1)
-    sizes = vec.groupBy("v").agg(F.count(F.lit(1)).alias("m"))
-
-    # Grid over the highest-variance dimensions.
-    spread = vec.select(*[F.stddev_pop(F.col("v")[i]).alias(f"s{i}") for i in range(dims)]).first()
-    ranked_dims = sorted(range(dims), key=lambda i: -(spread[f"s{i}"] or 0.0))[:grid_dims]
-    bounds = vec.select(*[F.min(F.col("v")[i]).alias(f"lo{i}") for i in ranked_dims],
-                        *[F.max(F.col("v")[i]).alias(f"hi{i}") for i in ranked_dims]).first()
-    distinct = sizes.count()
-    per_dim = max(1, min(256, int(round((distinct / per_cell) ** (1.0 / len(ranked_dims))))))
-    lo = {i: bounds[f"lo{i}"] for i in ranked_dims}
-    width = {i: max((bounds[f"hi{i}"] - bounds[f"lo{i}"]) / per_dim, 1e-12) for i in ranked_dims}
+    f = [f"f{i}" for i in range(dims)]
+    base = points.select(F.col(key).alias("id"), *[F.col(c).cast("double").alias(n) for c, n in zip(features, f)])
+    base = base.checkpoint(eager=True)
+    total = base.count()
+
+    # Distinct vectors: id of a vector = its smallest point id; keep its first k+1 ids.
+    by_vector = Window.partitionBy(*f).orderBy("id")
+    ranked = base.withColumn("r", F.row_number().over(by_vector))
+    heads = ranked.where(F.col("r") <= k + 1)
+    vectors = (ranked.groupBy(*f).agg(F.min("id").alias("vid"), F.count(F.lit(1)).alias("m"))
+               .checkpoint(eager=True))
+    distinct = vectors.count()
+    members = heads.join(vectors.select(*f, "vid"), f).select("vid", "id", "r").checkpoint(eager=True)
+
+    stats = vectors.select(*[F.stddev_pop(c).alias(f"s_{c}") for c in f],
+                           *[F.min(c).alias(f"lo_{c}") for c in f], *[F.max(c).alias(f"hi_{c}") for c in f]).first()
+    grid = sorted(range(dims), key=lambda i: -(stats[f"s_f{i}"] or 0.0))[:min(grid_dims, dims)]
+    per_dim = max(1, min(64, int(round((max(distinct, 1) / per_cell) ** (1.0 / len(grid))))))
+    lo = {i: stats[f"lo_f{i}"] for i in grid}
+    width = {i: max((stats[f"hi_f{i}"] - stats[f"lo_f{i}"]) / per_dim, 1e-12) for i in grid}
 
     def cell(i: int) -> Column:
-        raw = F.floor((F.col("v")[i] - F.lit(lo[i])) / F.lit(width[i]))
+        raw = F.floor((F.col(f"f{i}") - F.lit(lo[i])) / F.lit(width[i]))
         return F.least(F.greatest(raw, F.lit(0)), F.lit(per_dim - 1)).cast("int")
 
-    vectors = sizes.select("v", "m", *[cell(i).alias(f"c{i}") for i in ranked_dims]).checkpoint(eager=True)
-    # Each target vector offers at most k ids: no query ever needs more from one vector.
-    targets = (vectors.join(heads.where(F.col("r") <= k).select("v", "id"), "v")
-               .select(F.col("v").alias("tv"), F.col("id").alias("nid"),
-                       *[F.col(f"c{i}").alias(f"t{i}") for i in ranked_dims]))
-    # Vectors whose own twins cannot fill k places need other vectors.
-    pending = vectors.where(F.col("m") <= k).withColumn("need", F.least(F.lit(k) - (F.col("m") - 1),
-                                                                        F.lit(total) - F.col("m")))
-    pending = pending.where(F.col("need") > 0)
-    answers = []
-    ring = 1
-    while True:
-        covers_all = ring >= per_dim
-        query = pending
-        for i in ranked_dims:
-            query = query.withColumn(f"q{i}", F.explode(F.sequence(F.col(f"c{i}") - ring, F.col(f"c{i}") + ring)))
-        query = query.where(" AND ".join(f"q{i} BETWEEN 0 AND {per_dim - 1}" for i in ranked_dims))
-        cond = [F.col(f"q{i}") == F.col(f"t{i}") for i in ranked_dims]
-        pairs = (query.join(targets, cond).where(F.col("tv") != F.col("v"))
-                 .select("v", "need", "nid", _distance("v", "tv", dims).alias("distance")))
-        order = Window.partitionBy("v").orderBy("distance", "nid")
-        top = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        # Distance from the vector to the edge of the searched block.
-        edges = [F.least(F.col("v")[i] - F.lit(lo[i]) - (F.col(f"c{i}") - ring) * F.lit(width[i]),
-                         (F.col(f"c{i}") + ring + 1) * F.lit(width[i]) + F.lit(lo[i]) - F.col("v")[i])
-                 for i in ranked_dims]
-        margin = edges[0] if len(edges) == 1 else F.least(*edges)
-        status = (top.groupBy("v").agg(F.count(F.lit(1)).alias("found"),
-                                        F.max(F.when(F.col("rank") == F.col("need"), F.col("distance"))).alias("kth")))
-        checked = (pending.join(status, "v", "left")
-                   .withColumn("done", F.lit(covers_all) | ((F.coalesce("found", F.lit(0)) >= F.col("need"))
-                                                             & (F.col("kth") < margin)))
-                   .checkpoint(eager=True))
-        finished = checked.where("done").select("v")
-        answers.append(top.join(finished, "v", "left_semi").select("v", "rank", "nid", "distance")
-                       .checkpoint(eager=True))
-        pending = checked.where(~F.col("done")).select("v", "m", "need", *[f"c{i}" for i in ranked_dims])
-        if covers_all or pending.count() == 0:
-            break
-        ring = min(ring * 2, per_dim)
-
-    others = answers[0]
-    for part in answers[1:]:
-        others = others.unionByName(part)
+    cells = vectors.select("vid", "m", *f, *[cell(i).alias(f"c{i}") for i in grid])
+    # Each target vector offers at most k ids: no query needs more from one vector.
+    targets = (cells.join(members.where(F.col("r") <= k), "vid")
+               .select(F.col("vid").alias("tvid"), F.col("id").alias("nid"),
+                       *[F.col(n).alias(f"t{n}") for n in f], *[F.col(f"c{i}").alias(f"tc{i}") for i in grid])
+               .checkpoint(eager=True))
+    queries = (cells.withColumn("need", F.least(F.lit(k) - (F.col("m") - 1), F.lit(total) - F.col("m")))
+               .where(F.col("need") > 0).checkpoint(eager=True))
+
+    def search(pending: DataFrame, ring: Column) -> DataFrame:
+        q = pending.withColumn("ring", ring)
+        for i in grid:
+            q = q.withColumn(f"q{i}", F.explode(F.sequence(F.greatest(F.col(f"c{i}") - F.col("ring"), F.lit(0)),
+                                                           F.least(F.col(f"c{i}") + F.col("ring"),
+                                                                   F.lit(per_dim - 1)))))
+        pairs = (q.join(targets, [F.col(f"q{i}") == F.col(f"tc{i}") for i in grid])
+                 .where(F.col("tvid") != F.col("vid")))
+        distance = F.sqrt(sum((F.col(n) - F.col(f"t{n}")) ** 2 for n in f))
+        scored = pairs.select("vid", "need", "ring", *f, *[f"c{i}" for i in grid], "nid", distance.alias("distance"))
+        order = Window.partitionBy("vid").orderBy("distance", "nid")
+        return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    def margin(ring: Column) -> Column:
+        edges = [F.least(F.col(f"f{i}") - F.lit(lo[i]) - (F.col(f"c{i}") - ring) * F.lit(width[i]),
+                         (F.col(f"c{i}") + ring + 1) * F.lit(width[i]) + F.lit(lo[i]) - F.col(f"f{i}"))
+                 for i in grid]
+        return edges[0] if len(edges) == 1 else F.least(*edges)
+
+    first = search(queries, F.lit(1)).checkpoint(eager=True)
+    status = (first.groupBy("vid").agg(F.count(F.lit(1)).alias("found"),
+                                       F.max(F.when(F.col("rank") == F.col("need"), F.col("distance"))).alias("kth")))
+    checked = queries.join(status, "vid", "left").withColumn("found", F.coalesce("found", F.lit(0)))
+    covers_all = per_dim <= 2
+    done = F.lit(covers_all) | ((F.col("found") >= F.col("need")) & (F.col("kth") < margin(F.lit(1))))
+    checked = checked.withColumn("done", done).checkpoint(eager=True)
+    final_first = first.join(checked.where("done").select("vid"), "vid", "left_semi")
+    # Unfinished: the ring whose block edge is beyond the round-1 bound, or the whole grid.
+    wanted = F.when(F.col("found") >= F.col("need"),
+                    F.floor(F.col("kth") / F.lit(min(width.values()))).cast("int") + 1).otherwise(F.lit(per_dim))
+    second = search(checked.where(~F.col("done")).withColumn("r2", F.least(wanted, F.lit(per_dim)))
+                    .select("vid", "m", "need", *f, *[f"c{i}" for i in grid], "r2"), F.col("r2"))
+    others = (final_first.select("vid", "rank", "nid", "distance")
+              .unionByName(second.select("vid", "rank", "nid", "distance")))
 
     # Twins first (distance 0, smallest ids), then the nearest other vectors.
-    twins = (vec.join(heads.select("v", F.col("id").alias("nid"), "r"), "v")
+    point_vid = base.join(vectors.select(*f, "vid", "m"), f).select("id", "vid", "m")
+    twins = (point_vid.join(members.select("vid", F.col("id").alias("nid")), "vid")
              .where(F.col("nid") != F.col("id")))
     twin_rank = Window.partitionBy("id").orderBy("nid")
     twins = (twins.withColumn("rank", F.row_number().over(twin_rank)).where(F.col("rank") <= k)
              .select("id", "rank", "nid", F.lit(0.0).alias("distance")))
-    with_size = vec.join(sizes, "v").where(F.col("m") <= k)
-    rest = (with_size.join(others, "v")
+    rest = (point_vid.where(F.col("m") <= k).join(others, "vid")
             .select("id", (F.col("rank") + F.col("m") - 1).alias("rank"), "nid", "distance")
             .where(F.col("rank") <= k))
     return (twins.unionByName(rest)
