@@ -67,7 +67,9 @@ def sessionize(plays: DataFrame) -> DataFrame:
     session starts before the play's day (a per-listener running sum over day
     summaries) plus the running count inside the day.
     """
-    linked = with_previous_play(plays)
+    # The linked plays feed both the in-day running count and the per-day
+    # totals; materialise them once instead of recomputing two windows.
+    linked = with_previous_play(plays).checkpoint(eager=True)
     starts = (F.col("prev_played_at").isNull()
               | (F.col("played_at") > F.col("prev_played_at") + F.expr(SESSION_GAP)))
     linked = linked.withColumn("new_session", starts.cast("int"))

@@ -10,7 +10,10 @@ from playstar.plans.feed_reports import ITEMS_SQL, PLAY_ID_SQL, VALID_SQL, parse
 
 
 def _plays(spark: SparkSession, folder: str) -> DataFrame:
-    return listener_plays(tables(spark, folder, "feed_pages")[0])
+    # Written once to the checkpoint folder: every report below reads the
+    # plays several times (self-joins by day), and the nested feed should be
+    # scanned and exploded only once.
+    return listener_plays(tables(spark, folder, "feed_pages")[0]).checkpoint(eager=True)
 
 
 # DuckDB form of the listener plays, shared by the reference SQL below.

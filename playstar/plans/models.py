@@ -57,7 +57,7 @@ def artist_collaboration_components(spark: SparkSession, folder: str) -> DataFra
 
 
 def compute_track_transition_pagerank(pages: DataFrame) -> DataFrame:
-    transitions = compute_next_track_transitions(listener_plays(pages))
+    transitions = compute_next_track_transitions(listener_plays(pages).checkpoint(eager=True))
     edges = (transitions.where(F.col("from_track_id").isNotNull() & F.col("to_track_id").isNotNull()
                                & (F.col("from_track_id") != F.col("to_track_id")))
              .select(F.col("from_track_id").alias("src"), F.col("to_track_id").alias("dst"),
