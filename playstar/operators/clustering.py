@@ -3,7 +3,7 @@
 The k centres are a bounded set (k rows of a few values) that travels to the
 tasks with each pass. Inside a task, numpy assigns the partition's points to
 their nearest centre and returns only per-cluster partial sums and counts
-(k rows per task); the driver adds those up into the next centres. The points
+(k rows per task); the Spark driver adds those up into the next centres. The points
 never move, and no pass depends on the previous pass's plan.
 """
 

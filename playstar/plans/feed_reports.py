@@ -15,7 +15,7 @@ from playstar.operators.incremental import absent_keys, pick_one_per_key
 from playstar.operators.unnest import item_rejection, unnest_items, valid_items
 from playstar.plans.common import tables
 
-# DuckDB building blocks of the reference SQL below: items with their position,
+# DuckDB building blocks of the SQL statements below: items with their position,
 # the played_at parse and the release-date completion, spelled out in SQL.
 ITEMS_SQL = """items AS (
   SELECT page_id, listener_id, fetched_at, unnest(items) AS it, generate_subscripts(items, 1) - 1 AS item_index

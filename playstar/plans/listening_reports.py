@@ -16,7 +16,7 @@ def _plays(spark: SparkSession, folder: str) -> DataFrame:
     return listener_plays(tables(spark, folder, "feed_pages")[0]).checkpoint(eager=True)
 
 
-# DuckDB form of the listener plays, shared by the reference SQL below.
+# DuckDB form of the listener plays, shared by the SQL statements below.
 LISTENER_PLAYS_SQL = f"""{ITEMS_SQL},
 raw AS (SELECT listener_id, {PLAY_ID_SQL} AS play_id, it.track.id AS track_id,
                {parsed_time_sql('it.played_at')} AS played_at FROM items WHERE {VALID_SQL}),

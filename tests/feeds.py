@@ -23,7 +23,7 @@ def item(track: str | None, popularity: int | None, album: str | None, release:
                       "album": album_struct}}
 
 
-# The five items of the reference example: a repeated item, a popularity change,
+# A five-item example feed: a repeated item, a popularity change,
 # a year-only release date and an album with two credited artists.
 SMALL_FEED_ITEMS = [
     item("t1", 50, "a1", "2020-01", ["r1", "r9"], "2022-09-11T08:15:30.123Z"),

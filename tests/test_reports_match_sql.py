@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same rows as that SQL, on the small and odd tables."""
+"""Every report with a DuckDB statement of its result returns the same rows, on the small and odd tables."""
 
 from __future__ import annotations
 
