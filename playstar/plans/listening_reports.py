@@ -138,21 +138,35 @@ SELECT prev_track_id AS from_track_id, track_id AS to_track_id, count(*) AS tran
 """
 
 
-def compute_session_track_pairs(plays: DataFrame, min_sessions: int = 2) -> DataFrame:
+def compute_session_track_pairs(plays: DataFrame, min_sessions: int = 2, block: int = 128) -> DataFrame:
     """Track pairs that share at least ``min_sessions`` sessions.
 
     A pair can only reach the threshold when both tracks occur in that many
     sessions, so rarer tracks are dropped before pairs are formed (the
-    a-priori rule). Pairs are then formed per session and counted.
+    a-priori rule). A session's remaining tracks are split into hash blocks of
+    about ``block`` tracks, and every (block, block) pair of a session is its
+    own join key: a session of a million tracks spreads its pairing work over
+    many tasks instead of one.
     """
+    session = ["listener_id", "session_index"]
     sessions = (sessionize(plays).where(F.col("track_id").isNotNull())
-                .select("listener_id", "session_index", "track_id").distinct())
+                .select(*session, "track_id").distinct())
     frequent = (sessions.groupBy("track_id").agg(F.count(F.lit(1)).alias("s"))
                 .where(F.col("s") >= min_sessions).select("track_id"))
     members = sessions.join(frequent, "track_id", "left_semi")
-    a = members.select("listener_id", "session_index", F.col("track_id").alias("track_a"))
-    b = members.select("listener_id", "session_index", F.col("track_id").alias("track_b"))
-    pairs = a.join(b, ["listener_id", "session_index"]).where(F.col("track_a") < F.col("track_b"))
+    sizes = members.groupBy(*session).agg(F.count(F.lit(1)).alias("n"))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(block))).cast("int")
+    members = (members.join(sizes, session)
+               .withColumn("blocks", blocks)
+               .withColumn("b", F.pmod(F.xxhash64("track_id"), F.col("blocks")).cast("int"))
+               .checkpoint(eager=True))
+    left = members.select(*session, F.col("track_id").alias("x"), F.col("b").alias("i"),
+                          F.explode(F.sequence(F.col("b"), F.col("blocks") - 1)).alias("j"))
+    right = members.select(*session, F.col("track_id").alias("y"), F.col("b").alias("j"),
+                           F.explode(F.sequence(F.lit(0), F.col("b"))).alias("i"))
+    pairs = (left.join(right, [*session, "i", "j"])
+             .where((F.col("i") != F.col("j")) | (F.col("x") < F.col("y")))
+             .select(F.least("x", "y").alias("track_a"), F.greatest("x", "y").alias("track_b")))
     return (pairs.groupBy("track_a", "track_b").agg(F.count(F.lit(1)).alias("sessions"))
             .where(F.col("sessions") >= min_sessions))
 

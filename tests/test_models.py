@@ -77,3 +77,21 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for n in nodes:
         assert abs(got[n] - r[idx[n]]) < 1e-10
+
+
+def test_session_pairs_split_into_blocks_match_single_block(spark):
+    import datetime as dt
+
+    from playstar.plans.listening_reports import compute_session_track_pairs
+    rng = np.random.default_rng(11)
+    start = dt.datetime(2022, 9, 11)
+    rows = []
+    for listener in range(3):
+        for s in range(4):
+            for j, track in enumerate(rng.choice(40, size=25, replace=False)):
+                rows.append((listener, f"p{listener}-{s}-{j}", f"t{track:02d}",
+                             start + dt.timedelta(days=s, minutes=j)))
+    plays = spark.createDataFrame(rows, "listener_id long, play_id string, track_id string, played_at timestamp_ntz")
+    one = {tuple(r) for r in compute_session_track_pairs(plays, block=1000).collect()}
+    many = {tuple(r) for r in compute_session_track_pairs(plays, block=3).collect()}
+    assert one == many and len(one) > 0
