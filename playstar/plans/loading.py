@@ -82,21 +82,21 @@ def load_table(spark: SparkSession, warehouse: Warehouse, spec: TableSpec, stage
     if not warehouse.exists(spec.name):
         raise MissingTable(f"table {warehouse.namespace}.{spec.name} does not exist")
     stored = warehouse.read(spec.name)
-    picked = pick_one_per_key(batch, spec.key, spec.order_columns).checkpoint(eager=True)
-    candidates = picked.count()
-    delta = absent_keys(picked, stored, spec.key, spec.null_safe_key, batch_keys=candidates)
+    # One pass over the batch: the first row per key plus how many staged rows the key had.
+    picked = pick_one_per_key(batch, spec.key, spec.order_columns, count_as="_rows").checkpoint(eager=True)
+    sizes = picked.agg(F.count(F.lit(1)).alias("keys"), F.sum("_rows").alias("rows")).first()
+    delta = absent_keys(picked.drop("_rows"), stored, spec.key, spec.null_safe_key, batch_keys=sizes["keys"])
     invalid = _converted_invalid(spec)
     marked = delta.withColumn("_invalid", invalid if invalid is not None else F.lit(False))
     marked = marked.checkpoint(eager=True)
-    if on_invalid == "fail":
-        bad = marked.where("_invalid").count()
-        if bad:
-            raise InvalidValues(f"{bad} new rows of {spec.name} have a value that cannot be converted")
+    counts = marked.agg(F.count(F.lit(1)).alias("rows"),
+                        F.count(F.when(F.col("_invalid"), F.lit(1))).alias("bad")).first()
+    if on_invalid == "fail" and counts["bad"]:
+        raise InvalidValues(f"{counts['bad']} new rows of {spec.name} have a value that cannot be converted")
     inserted = to_warehouse_rows(spec, marked.drop("_invalid"))
-    inserted_rows = marked.count()
-    if inserted_rows:
+    if counts["rows"]:
         warehouse.append(spec, inserted)
-    return LoadResult(spec.name, batch.count(), inserted_rows, inserted)
+    return LoadResult(spec.name, sizes["rows"] or 0, counts["rows"], inserted)
 
 
 def load_albums(spark: SparkSession, warehouse: Warehouse, staged: DataFrame,
