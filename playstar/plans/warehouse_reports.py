@@ -451,3 +451,49 @@ SELECT play_id, '{dim}' AS dimension, {key} AS missing_id FROM fct_plays p
 WHERE {key} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {table} d WHERE d.{key} = p.{key})"""
     for dim, key, table in (("track", "track_id", "dim_tracks"), ("album", "album_id", "dim_albums"),
                             ("artist", "artist_id", "dim_artists")))
+
+
+# --- release uptake ----------------------------------------------------------
+
+UPTAKE_BANDS = ((None, -1, "pre_release"), (0, 7, "0-7d"), (8, 30, "8-30d"), (31, 365, "31-365d"),
+                (366, 1826, "1-5y"), (1827, None, "5y+"))
+
+
+def _uptake_band(lag: F.Column) -> F.Column:
+    band = F.when(lag.isNull(), F.lit("unknown"))
+    for low, high, name in UPTAKE_BANDS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (lag >= low)
+        if high is not None:
+            cond = cond & (lag <= high)
+        band = band.when(cond, F.lit(name))
+    return band
+
+
+def compute_release_uptake(plays: DataFrame, dim_albums: DataFrame) -> DataFrame:
+    per_album_day = _plays_per(plays.withColumn("play_date", play_date()), "album_id", "play_date")
+    albums = _one_row_per_key(dim_albums, "album_id").select("album_id", "release_date")
+    lag = F.datediff("play_date", "release_date")
+    return (per_album_day.join(albums, "album_id", "left")
+            .groupBy(_uptake_band(lag).alias("lag_band"))
+            .agg(F.sum("n").cast("bigint").alias("plays")))
+
+
+def release_uptake(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon after release albums are played: plays by days from release date to play date.
+
+    Bands: pre_release, 0-7d, 8-30d, 31-365d, 1-5y, 5y+, and unknown when the play has no time,
+    its album has no dimension row, or the release date is missing.
+    """
+    return compute_release_uptake(*tables(spark, folder, "fct_plays", "dim_albums"))
+
+
+RELEASE_UPTAKE_SQL = """
+WITH l AS (SELECT CAST(p.played_at AS DATE) - a.release_date AS lag FROM fct_plays p
+           LEFT JOIN dim_albums a ON a.album_id = p.album_id)
+SELECT CASE WHEN lag IS NULL THEN 'unknown' WHEN lag <= -1 THEN 'pre_release' WHEN lag <= 7 THEN '0-7d'
+            WHEN lag <= 30 THEN '8-30d' WHEN lag <= 365 THEN '31-365d' WHEN lag <= 1826 THEN '1-5y' ELSE '5y+' END
+       AS lag_band, count(*) AS plays
+FROM l GROUP BY 1
+"""

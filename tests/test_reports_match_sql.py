@@ -63,6 +63,7 @@ CASES = [
     (warehouse_reports.artist_feature_profile, warehouse_reports.ARTIST_FEATURE_PROFILE_SQL),
     (warehouse_reports.warehouse_key_audit, warehouse_reports.WAREHOUSE_KEY_AUDIT_SQL),
     (warehouse_reports.orphan_fact_keys, warehouse_reports.ORPHAN_FACT_KEYS_SQL),
+    (warehouse_reports.release_uptake, warehouse_reports.RELEASE_UPTAKE_SQL),
     (approx_reports.approx_heavy_hitter_tracks, approx_reports.APPROX_HEAVY_HITTER_TRACKS_SQL),
 ]
 
