@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 
@@ -38,6 +39,7 @@ def kmeans(points: DataFrame, key: str, features: list[str], k: int, max_passes:
     centres = np.array([[float(row[c]) for c in features] for row in seeds])
     k = len(centres)
     vectors = points.select(key, *[F.col(c).cast("double").alias(c) for c in features])
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     previous: np.ndarray | None = None
     for _ in range(max_passes):
         current, before = centres, previous
@@ -55,15 +57,18 @@ def kmeans(points: DataFrame, key: str, features: list[str], k: int, max_passes:
                 out.insert(0, "cluster", np.arange(len(current), dtype=np.int32))
                 yield out
 
-        totals = (vectors.mapInPandas(partials, _partials_schema(features))
-                  .groupBy("cluster").agg(F.sum("n").alias("n"), F.sum("changed").alias("changed"),
-                                          *[F.sum(f"s_{c}").alias(f"s_{c}") for c in features])
-                  .collect())
-        moved = sum(row["changed"] for row in totals)
+        # k rows per task reach the driver (bounded by k x partitions); no shuffle per pass.
+        parts = vectors.mapInPandas(partials, _partials_schema(features)).collect()
+        n = np.zeros(len(centres))
+        sums = np.zeros((len(centres), len(features)))
+        moved = 0
+        for row in parts:
+            n[row["cluster"]] += row["n"]
+            sums[row["cluster"]] += [row[f"s_{c}"] for c in features]
+            moved += row["changed"]
         new = centres.copy()
-        for row in totals:
-            if row["n"]:
-                new[row["cluster"]] = [row[f"s_{c}"] / row["n"] for c in features]
+        filled = n > 0
+        new[filled] = sums[filled] / n[filled, None]
         previous, centres = centres, new
         if moved == 0:
             break
