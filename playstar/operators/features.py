@@ -58,6 +58,7 @@ def lookup_features(ids: DataFrame, fetch_batch: BatchFetcher, partitions: int,
     """
     distinct_ids = ids.where(F.col("id").isNotNull()).select("id").distinct()
     columns = [f.name for f in FEATURE_SCHEMA.fields]
+    integers = [f.name for f in FEATURE_SCHEMA.fields if f.dataType.simpleString() == "bigint"]
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -65,7 +66,8 @@ def lookup_features(ids: DataFrame, fetch_batch: BatchFetcher, partitions: int,
             for start in range(0, len(values), batch_size):
                 chunk = values[start:start + batch_size]
                 answer = fetch_batch(chunk)
-                found = pd.DataFrame({"id": chunk}).merge(answer, on="id", how="left")
-                yield found.reindex(columns=columns)
+                found = pd.DataFrame({"id": chunk}).merge(answer, on="id", how="left").reindex(columns=columns)
+                # Unanswered ids leave NaN in integer fields; keep them as nullable integers.
+                yield found.astype({c: "Int64" for c in integers})
 
     return distinct_ids.repartition(partitions, "id").mapInPandas(fetch_partition, FEATURE_SCHEMA)
