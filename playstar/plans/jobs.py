@@ -8,6 +8,7 @@ ever append unseen keys; stored rows never change.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -26,6 +27,9 @@ from playstar.sources.staging import StagingArea
 from playstar.sources.warehouse import MissingTable, Warehouse
 
 
+LOG = logging.getLogger(__name__)
+
+
 class InvalidItems(ValueError):
     """Feed items without a track or album, under ``on_invalid='fail'``."""
 
@@ -95,6 +99,8 @@ def ingest_feed(spark: SparkSession, pages: DataFrame, answers: DataFrame, stagi
     targets = tuple(spec.name for spec in STAR_SCHEMA if spec.name in tables)
     check_warehouse(warehouse, targets)
     report = stage_feed_batch(spark, pages, answers, staging, run_date, on_invalid)
+    LOG.info("ingest %s: staged %s, skipped %d items without track or album",
+             run_date, report.rows, report.skipped_items)
     results = []
     for name in targets:
         spec = SPECS[name]

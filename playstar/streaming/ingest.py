@@ -19,6 +19,8 @@ def run_ingest_stream(spark: SparkSession, landing: str, checkpoint: str, answer
     Progress lives in ``checkpoint``: a restart skips files already loaded and
     replays at most the unfinished batch, which inserts nothing twice because
     every load appends only unseen keys. Late plays are loaded like any other.
+    A micro-batch is staged under the date of its latest page; a later batch
+    of the same date replaces that staging after the earlier one was loaded.
     """
     check_warehouse(warehouse, tuple(spec.name for spec in STAR_SCHEMA))
 
