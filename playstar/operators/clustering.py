@@ -17,12 +17,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, functions as F
 
 
-def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Index of the nearest centre per row, ties to the lowest index."""
-    squared = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
-    return squared.argmin(axis=1)
-
-
 def _partials_schema(features: list[str]) -> str:
     return "cluster int, n long, changed long, " + ", ".join(f"s_{c} double" for c in features)
 
@@ -35,6 +29,13 @@ def kmeans(points: DataFrame, key: str, features: list[str], k: int, max_passes:
     each centre to the mean of its points (an empty cluster keeps its centre).
     Stops when a pass changes no assignment, or after ``max_passes``.
     """
+    def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        # Index of the nearest centre per row, ties to the lowest index. Defined
+        # here so the task functions below ship by value and executors need
+        # only numpy and pandas, not this package.
+        squared = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
+        return squared.argmin(axis=1)
+
     seeds = points.orderBy(key).limit(k).collect()
     centres = np.array([[float(row[c]) for c in features] for row in seeds])
     k = len(centres)
@@ -47,8 +48,8 @@ def kmeans(points: DataFrame, key: str, features: list[str], k: int, max_passes:
         def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
                 x = pdf[features].to_numpy(dtype=float)
-                assign = _nearest(x, current)
-                changed = len(x) if before is None else int((assign != _nearest(x, before)).sum())
+                assign = nearest(x, current)
+                changed = len(x) if before is None else int((assign != nearest(x, before)).sum())
                 sums = np.zeros((len(current), len(features)))
                 np.add.at(sums, assign, x)
                 out = pd.DataFrame(sums, columns=[f"s_{c}" for c in features])
@@ -77,7 +78,7 @@ def kmeans(points: DataFrame, key: str, features: list[str], k: int, max_passes:
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             x = pdf[features].to_numpy(dtype=float)
-            assign = _nearest(x, assigning)
+            assign = nearest(x, assigning)
             distance = np.sqrt(((x - final[assign]) ** 2).sum(-1))
             yield pd.DataFrame({key: pdf[key], "cluster": assign.astype(np.int32), "distance": distance})
 
