@@ -143,3 +143,28 @@ def sliding(least, values: np.ndarray, width: int) -> np.ndarray:
         out, reach = least(out[:-reach], out[reach:]), 2 * reach
     rest = width - reach
     return least(out[:-rest], out[rest:]) if rest else out
+
+
+def marks(hasher: RunHasher, values: np.ndarray, bounds: np.ndarray, length: int, window: int):
+    """(first, last, mark) of stretches of windows that share a mark, over all windows within one document.
+
+    A window's mark is the least hash of the runs of ``length`` values in it.
+    Equal windows have equal marks, and neighbours mostly share theirs, so marks
+    find the windows that may be repeated at a fraction of the cost.
+    """
+    none = np.zeros(0, np.int64)
+    if len(values) < window:
+        return none, none, np.zeros(0, np.uint64)
+    least = sliding(np.minimum, hasher.windows(values, length), window - length + 1)
+    across = covered(np.maximum(bounds[1:] - window + 1, bounds[:-1]), bounds[1:], bounds[-1])[:len(least)]
+    change = np.ones(len(least), bool)
+    change[1:] = (least[1:] != least[:-1]) | (across[1:] != across[:-1])
+    change[bounds[bounds < len(least)]] = True
+    first = np.flatnonzero(change)
+    last = np.append(first[1:], len(least)) - 1
+    inside = ~across[first]
+    return first[inside], last[inside], least[first[inside]]
+
+
+def as_long(hashes: np.ndarray) -> pa.Array:
+    return pa.array(hashes.view(np.int64))
