@@ -166,5 +166,18 @@ def marks(hasher: RunHasher, values: np.ndarray, bounds: np.ndarray, length: int
     return first[inside], last[inside], least[first[inside]]
 
 
+def chosen_runs(hasher: RunHasher, values: np.ndarray, bounds: np.ndarray, length: int, window: int):
+    """(positions, hashes) of the runs of ``length`` values that mark some window within one document."""
+    if len(values) < window:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    width = window - length + 1
+    hashes = hasher.windows(values, length)
+    least = sliding(np.minimum, hashes, width)
+    least[covered(np.maximum(bounds[1:] - window + 1, bounds[:-1]), bounds[1:], bounds[-1])[:len(least)]] = 0
+    edge = np.zeros(width - 1, np.uint64)
+    at = np.flatnonzero((hashes == sliding(np.maximum, np.concatenate([edge, least, edge]), width)) & (hashes > 0))
+    return at, hashes[at]
+
+
 def as_long(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))
