@@ -10,28 +10,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, component): the smallest node id of each connected component.
 
     ``edges`` has columns src, dst (undirected); ``nodes`` has column node
-    (isolated nodes form their own component). Min-label propagation: every
-    round each node takes the smallest label among itself and its neighbours;
-    it stops when no label changes.
+    (isolated nodes form their own component). Alternates two steps until the
+    links stay the same: every node hands the smallest node it knows to its
+    larger neighbours, then to its smaller ones. Each component shrinks to a
+    star around its smallest node in a number of rounds that grows with the
+    logarithm of its size, so long chains end as surely as dense groups.
     """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .select(F.col("dst").alias("node"), "label"))
-        best = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
-        joined = best.join(labels.withColumnRenamed("label", "old"), "node")
-        updated = joined.select("node", "label", (F.col("label") != F.col("old")).alias("moved")).checkpoint(eager=True)
-        labels = updated.select("node", "label")
-        if updated.where("moved").limit(1).count() == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    links = (edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other"))
+             .where("node > other").distinct().checkpoint(eager=True))
+    before = None
+    while (now := _fingerprint(links)) != before:
+        before = now
+        both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        least = both.groupBy("node").agg(F.min("other").alias("least"))
+        larger = (both.join(least, "node").where("other > node")
+                  .select(F.col("other").alias("node"), F.least("least", "node").alias("other")).distinct())
+        least = larger.groupBy("node").agg(F.min("other").alias("least"))
+        links = (larger.join(least, "node").where("other > least").select(F.col("other").alias("node"), "least")
+                 .unionByName(least).distinct().withColumnRenamed("least", "other").checkpoint(eager=True))
+    return (nodes.select("node").distinct().join(links, "node", "left")
+            .select("node", F.coalesce("other", "node").alias("component")))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """The number of links and an order-free checksum, two scalars that change when any link does."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first())
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
@@ -72,5 +79,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
         ranks = new.select("node", "has_out", "rank")
         dangling = stats["dangling"]
         if stats["delta"] < tolerance:
-            break
-    return ranks.select("node", F.col("rank").alias("pagerank"))
+            return ranks.select("node", F.col("rank").alias("pagerank"))
+    raise RuntimeError(f"PageRank still changes by {stats['delta']} after {max_rounds} rounds")
