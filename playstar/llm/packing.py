@@ -9,9 +9,11 @@ has to be joined back.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import re
+import struct
 import zlib
 from types import SimpleNamespace
 
@@ -26,30 +28,52 @@ PIECE = "struct<doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:big
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
+#: How byte-level BPE vocabularies of this family split a text before merging bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def merge_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """The vocabulary by its tokens' bytes; its text form writes unprintable bytes as characters from 256 up."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(byte_of[c] for c in token): number for token, number in vocabulary.items()}
+
+
 class ChunkTokenizer:
-    """Token ids of whole texts, as little-endian unsigned 32-bit bytes.
+    """Token ids of whole texts, as unsigned 32-bit integers in little-endian bytes.
 
     A byte-level BPE vocabulary never joins the end of a word to the white
     space after it, so a text is tokenised by chunks (white space and the word
     after it), and a chunk only once: the first ``CACHED_CHUNKS`` distinct ones,
-    which hold all frequent words, stay in the cache.
+    which hold all frequent words, stay in the cache. New chunks are mostly rare
+    words, which tiktoken merges several times faster than tokenizers does; the
+    latter still handles chunks that may hold one of the vocabulary's special tokens.
     """
 
     def __init__(self, vocabulary: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_buffer(vocabulary)
+        description = json.loads(vocabulary)
+        special = {token["content"]: token["id"] for token in description["added_tokens"]}
+        ranks = merge_ranks({t: i for t, i in description["model"]["vocab"].items() if t not in special})
+        self.merge = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks,
+                                       special_tokens={}).encode_ordinary
+        self.whole = Tokenizer.from_buffer(vocabulary)
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)").search
         self.split = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
         self.known: dict[str, bytes] = {}
 
+    def _chunk_ids(self, chunk: str) -> bytes:
+        ids = self.whole.encode(chunk, add_special_tokens=False).ids if self.special(chunk) else self.merge(chunk)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def ids(self, texts: list[str]) -> list[bytes]:
         chunks = [self.split(text) for text in texts]
-        fresh = list({chunk for found in chunks for chunk in found if chunk not in self.known})
-        for at in range(0, len(fresh), 10_000):
-            part = fresh[at:at + 10_000]
-            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+        fresh = set().union(*chunks).difference(self.known)
+        for chunk in fresh:
+            self.known[chunk] = self._chunk_ids(chunk)
         out = [b"".join(map(self.known.__getitem__, found)) for found in chunks]
         if len(self.known) > CACHED_CHUNKS:
             for chunk in fresh:
