@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playstar.llm.tables import saved
-from playstar.llm.text import RunHasher, as_long, chosen_runs, covered, marks, owners, scrambled, text_blocks
+from playstar.llm.text import RunHasher, as_long, chosen_runs, covered, marks, owners, rows_with, scrambled, text_blocks
 
 STRING_BYTES = 200
 GROUP_STRETCHES = 20_000
@@ -60,7 +60,7 @@ def _stretches(length: int):
     """(rank, doc_id, start, text): the bytes of all strings that a repeated first rank stands for."""
     def cut(batches):
         hasher = RunHasher()
-        for ids, lists, data, offsets in text_blocks(batches, "row", "ranks"):
+        for ids, lists, data, offsets in text_blocks(rows_with(batches, "ranks"), "row", "ranks"):
             first, last, ranks = marks(hasher, data, offsets, length // 4, length)
             doc = np.searchsorted(offsets, first, side="right") - 1
             alive = _listed(doc, ranks, lists)
@@ -72,19 +72,44 @@ def _stretches(length: int):
     return cut
 
 
-def _positions(length: int):
-    """(rank, doc_id, start) of every string in the given stretches, ranked by its whole length."""
-    def rank(batches):
+def _strings(length: int, data: np.ndarray, offsets: np.ndarray, hasher: RunHasher):
+    """(stretch, place, rank) of every string in a block of stretches."""
+    ranks = _doubled(hasher, data, length)
+    across = covered(np.maximum(offsets[1:] - length + 1, offsets[:-1]), offsets[1:], offsets[-1])[:len(ranks)]
+    place = np.flatnonzero(~across)
+    return np.searchsorted(offsets, place, side="right") - 1, place, ranks[place]
+
+
+def _span_batch(ids: pa.Array, starts: pa.Array, offsets: np.ndarray, stretch: np.ndarray, place: np.ndarray, length: int):
+    """(row, start, end) of the repeated strings of each stretch; they overlap, so together they cover one span."""
+    head = np.flatnonzero(np.concatenate([[True], stretch[1:] != stretch[:-1]])[:len(stretch)])
+    tail = np.append(head[1:], len(stretch))[:len(head)] - 1
+    stretch = stretch[head]
+    shift = starts.to_numpy()[stretch] - offsets[stretch]
+    return pa.record_batch([ids.take(pa.array(stretch)), pa.array(place[head] + shift),
+                            pa.array(place[tail] + shift + length)], ["row", "start", "end"])
+
+
+def _counted_strings(length: int):
+    """(rank, string, positions): how often each string occurs in a block, for first ranks too large for one task."""
+    def count(batches):
         hasher = RunHasher()
-        for ids, starts, data, offsets in text_blocks(batches, "row", "start"):
-            ranks = _doubled(hasher, data, length)
-            place = np.arange(len(ranks))
-            doc = np.searchsorted(offsets, place, side="right") - 1
-            inside = place + length <= offsets[doc + 1]
-            place, doc = place[inside], doc[inside]
-            yield pa.record_batch([as_long(ranks[place]), ids.take(pa.array(doc)),
-                                   pa.array(starts.to_numpy()[doc] + place - offsets[doc])], ["rank", "row", "start"])
-    return rank
+        for first, data, offsets in text_blocks(batches, "rank"):
+            stretch, _, strings = _strings(length, data, offsets, hasher)
+            strings, at, positions = np.unique(strings, return_index=True, return_counts=True)
+            yield pa.record_batch([first.take(pa.array(stretch[at])), as_long(strings), pa.array(positions)],
+                                  ["rank", "string", "positions"])
+    return count
+
+
+def _listed_spans(length: int):
+    def find(batches):
+        hasher = RunHasher()
+        for ids, starts, lists, data, offsets in text_blocks(batches, "row", "start", "strings"):
+            stretch, place, strings = _strings(length, data, offsets, hasher)
+            shared = _listed(stretch, strings, lists)
+            yield _span_batch(ids, starts, offsets, stretch[shared], place[shared], length)
+    return find
 
 
 def _shared_spans(length: int):
@@ -92,22 +117,12 @@ def _shared_spans(length: int):
     def spans(group: pa.Table, hasher: RunHasher):
         for ids, starts, data, offsets in text_blocks(group.combine_chunks().to_batches(), "row", "start",
                                                       block_bytes=1 << 40):
-            ranks = _doubled(hasher, data, length)
-            inside = ~covered(np.maximum(offsets[1:] - length + 1, offsets[:-1]), offsets[1:], offsets[-1])[:len(ranks)]
-            place = np.flatnonzero(inside)
-            ranks = ranks[place]
+            stretch, place, ranks = _strings(length, data, offsets, hasher)
             order = np.argsort(ranks)
             same = ranks[order[1:]] == ranks[order[:-1]]
             shared = np.zeros(len(place), bool)
             shared[order[1:][same]] = shared[order[:-1][same]] = True
-            place = place[shared]
-            doc = np.searchsorted(offsets, place, side="right") - 1
-            # The strings of one stretch overlap, so together they cover one span.
-            head = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])[:len(doc)])
-            tail = np.append(head[1:], len(doc))[:len(head)] - 1
-            doc, shift = doc[head], starts.to_numpy()[doc[head]] - offsets[doc[head]]
-            yield pa.record_batch([ids.take(pa.array(doc)), pa.array(place[head] + shift),
-                                   pa.array(place[tail] + shift + length)], ["row", "start", "end"])
+            yield _span_batch(ids, starts, offsets, stretch[shared], place[shared], length)
 
     def find(batches):
         hasher, waiting, size = RunHasher(), [], 0
@@ -155,7 +170,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = STRING_BYTES,
     same document too; every byte under one goes, from all its places. Null
     texts are empty. Document ids must be unique, as rows are matched by them.
     A first rank with more than ``group_stretches`` stretches is too large to be
-    sorted in one task: its positions are ranked one by one and counted by Spark.
+    sorted in one task: Spark counts its strings instead.
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = documents.withColumnRenamed("doc_id", "row")
@@ -167,16 +182,19 @@ def remove_repeated_strings(documents: DataFrame, length: int = STRING_BYTES,
         F.collect_list(F.when(F.col("large"), F.col("rank"))).alias("large_ranks"))
 
     def stretches(kind: str) -> DataFrame:
-        return (rows.join(alive, "row").where(F.size(kind) > 0).select("row", "text", F.col(kind).alias("ranks"))
-                .mapInArrow(_stretches(length), "rank long, row long, start long, text binary"))
+        some = F.when(F.size(kind) > 0, F.col(kind)).alias("ranks")
+        return rows.join(alive, "row", "left").select("row", "text", some).mapInArrow(
+            _stretches(length), "rank long, row long, start long, text binary")
 
     spans = (stretches("small_ranks").repartition("rank").sortWithinPartitions("rank")
              .mapInArrow(_shared_spans(length), "row long, start long, end long"))
     if not shared.where("large").isEmpty():
-        positions = stretches("large_ranks").mapInArrow(_positions(length), "rank long, row long, start long")
-        again = positions.groupBy("rank").count().where("count > 1").select("rank")
-        spans = spans.unionByName(positions.join(again, "rank").select(
-            "row", "start", (F.col("start") + length).alias("end")))
+        large = saved(stretches("large_ranks"))
+        strings = (large.select("rank", "text").mapInArrow(_counted_strings(length), "rank long, string long, positions long")
+                   .groupBy("rank", "string").agg(F.sum("positions").alias("positions")).where("positions > 1")
+                   .groupBy("rank").agg(F.collect_list("string").alias("strings")))
+        spans = spans.unionByName(large.join(strings, "rank").select("row", "start", "strings", "text").mapInArrow(
+            _listed_spans(length), "row long, start long, end long"))
     found = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     nothing = F.array().cast("array<struct<start:bigint,end:bigint>>")
     return (rows.join(found, "row", "left")

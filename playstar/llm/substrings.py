@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playstar.llm.tables import saved
-from playstar.llm.text import (RunHasher, as_long, covered, marks, owners, spaces, text_blocks, word_bounds)
+from playstar.llm.text import (RunHasher, as_long, covered, marks, owners, rows_with, spaces, text_blocks,
+                               word_bounds)
 
 PASSAGE_WORDS = 50
 
@@ -49,7 +50,7 @@ def _passages(passage: int):
     """Passages of a document whose half-length mark occurs in several documents."""
     def extend(batches):
         hasher = RunHasher()
-        for ids, lists, data, offsets in text_blocks(batches, "doc_id", "runs"):
+        for ids, lists, data, offsets in text_blocks(rows_with(batches, "runs"), "doc_id", "runs"):
             starts, ends, bounds = word_bounds(data, offsets, spaces())
             words = hasher.words(data, starts, ends)
             first, last, runs = marks(hasher, words, bounds, passage // 2, passage)
@@ -99,7 +100,7 @@ def remove_repeated_passages(documents: DataFrame, passage: int = PASSAGE_WORDS)
     shared = (runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where("first < last").select("run"))
     repeated = runs.join(shared, "run").groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
-    passages = documents.join(repeated, "doc_id").select("doc_id", "text", "runs").mapInArrow(
+    passages = documents.join(repeated, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
         _passages(passage), "run long, doc_id long")
     first = (passages.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("first < last").select("run", "first"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def spaces() -> np.ndarray:
@@ -53,6 +53,16 @@ def text_blocks(batches, *columns: str, block_bytes: int = BLOCK_BYTES):
             first = last
 
 
+def rows_with(batches, column: str):
+    """The batches without rows whose ``column`` is null.
+
+    Filtering here, after a left join, rather than in the plan keeps the texts'
+    exchange the same for all joins of one plan, so that Spark reuses it.
+    """
+    for batch in batches:
+        yield batch.filter(batch.column(column).is_valid())
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
 
