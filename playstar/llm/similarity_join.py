@@ -23,6 +23,7 @@ from playstar.operators.graph import connected_components
 
 COMMON_SHINGLES = 500_000
 _COUNTED = np.uint64((1 << 64) * 3 // 10)
+_PARITY_BITS = 1024
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, hasher: RunHasher, length: int):
@@ -76,11 +77,14 @@ def _prefixes(length: int, common, numerator: int, denominator: int):
             needed = -(-size * numerator // denominator)
             prefix = np.where(size > 0, size - needed + 1, 0)
             inside = np.arange(len(hashes)) - np.repeat(bounds[:-1], size) < np.repeat(prefix, size)
+            bit = document * _PARITY_BITS + (scrambled(hashes) >> np.uint64(54)).astype(np.int64)
+            parity = np.packbits(np.bincount(bit, minlength=len(ids) * _PARITY_BITS) % 2 == 1).view(np.int64)
             yield pa.record_batch(
-                [ids, pa.array(size), *(as_long(x[bounds[1:]] - x[bounds[:-1]]) for x in sums),
+                [ids, pa.array(size), pa.FixedSizeListArray.from_arrays(pa.array(parity), _PARITY_BITS // 64).cast(
+                    pa.list_(pa.int64())), *(as_long(x[bounds[1:]] - x[bounds[:-1]]) for x in sums),
                  pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32)),
                                           as_long(ordered[inside]))],
-                ["doc_id", "size", "sum1", "sum2", "prefix"])
+                ["doc_id", "size", "parity", "sum1", "sum2", "prefix"])
     return describe
 
 
@@ -123,43 +127,58 @@ def similar_documents(documents: DataFrame, length: int = 5, numerator: int = 4,
                .orderBy(F.desc("documents"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow())
     common = spark.sparkContext.broadcast(np.sort(counted.column(0).to_numpy().view(np.uint64)))
     described = saved(documents.mapInArrow(_prefixes(length, common, numerator, denominator),
-                                           "doc_id long, size long, sum1 long, sum2 long, prefix array<long>"))
+                                           "doc_id long, size long, parity array<long>, sum1 long, sum2 long, prefix array<long>"))
     same_set = ["size", "sum1", "sum2"]
     leaders = described.where("size > 0").groupBy(*same_set).agg(F.min("doc_id").alias("leader"))
-    members = saved(described.join(leaders.select(F.col("leader").alias("doc_id")), "doc_id")
-                    .select("doc_id", "size", "prefix", F.xxhash64("size", "prefix").alias("group")))
-    groups = members.groupBy("group").agg(F.min("doc_id").alias("doc_id"))
-    entries = (members.join(groups.select("doc_id"), "doc_id")
-               .select("group", "doc_id", "size", F.posexplode("prefix").alias("at", "shingle")))
-    # Shingles of one group alone can't make a pair; dropping them leaves a small table.
-    shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
-    entries = saved(entries.join(shared, "shingle"))
+    leading = described.join(leaders.select(F.col("leader").alias("doc_id")), "doc_id")
+    members = saved(leading.select("doc_id", "size", "parity", F.xxhash64("size", "prefix").alias("group")))
+    groups = members.groupBy("group").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    # A shingle that only one group begins with can't make a pair; without those the table is small.
+    entries = (described.join(groups, "doc_id").select("doc_id", "size", F.posexplode("prefix").alias("at", "shingle"))
+               .withColumn("groups", F.count("*").over(Window.partitionBy("shingle"))).where("groups > 1").drop("groups"))
+    entries = saved(entries.join(members.select("doc_id", "group"), "doc_id"))
+
+    def close(pairs: DataFrame) -> DataFrame:
+        """Pairs that may be similar: sets differ in at least as many shingles as their parity bits do."""
+        for end, side in (("src", "a"), ("dst", "b")):
+            pairs = pairs.join(members.select(F.col("doc_id").alias(end), F.col("size").alias(f"size_{side}"),
+                                              F.col("parity").alias(f"parity_{side}")), end)
+        differing = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                                F.lit(0), lambda total, bits: total + bits)
+        return saved(pairs.where(differing * (numerator + denominator)
+                                 <= (F.col("size_a") + F.col("size_b")) * (denominator - numerator)).select("src", "dst"))
 
     near = Window.partitionBy("shingle").orderBy("size", "doc_id")
     in_group = Window.partitionBy("group").orderBy("doc_id")
-    likely = (entries.select(F.col("doc_id").alias("dst"), F.lag("doc_id").over(near).alias("src"),
-                             "size", F.lag("size").over(near).alias("smaller"))
-              .where(f"src is not null and {denominator} * smaller >= {numerator} * size")
-              .groupBy("dst", "src").agg(F.count("*").alias("common"))
-              .groupBy("dst").agg(F.max_by("src", F.struct("common", "src")).alias("src"))
-              .unionByName(members.select(F.col("doc_id").alias("dst"), F.lag("doc_id").over(in_group).alias("src"))
-                           .where("src is not null")).select("src", "dst"))
-    nodes = (entries.select("doc_id").unionByName(
-        members.join(members.groupBy("group").count().where("count > 1"), "group").select("doc_id"))).distinct()
-    sets = saved(documents.join(nodes, "doc_id").mapInArrow(_sets(length), "doc_id long, shingles binary"))
+    likely = close(entries.select(F.lag("doc_id").over(near).alias("src"), F.col("doc_id").alias("dst"))
+                   .where("src is not null").groupBy("src", "dst").count().select("src", "dst")
+                   .unionByName(members.select(F.lag("doc_id").over(in_group).alias("src"), F.col("doc_id").alias("dst"))
+                                .where("src is not null")))
+    sets = None
 
     def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs whose whole sets are similar enough; reads only texts that no earlier call has read."""
+        nonlocal sets
+        wanted = pairs.select(F.col("src").alias("doc_id")).unionByName(pairs.select(F.col("dst").alias("doc_id"))).distinct()
+        wanted = wanted if sets is None else wanted.join(sets, "doc_id", "left_anti")
+        if not wanted.isEmpty():
+            more = saved(documents.join(wanted, "doc_id").mapInArrow(_sets(length), "doc_id long, shingles binary"))
+            sets = more if sets is None else sets.unionByName(more)
+        if sets is None:
+            return pairs
         a, b = (sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"shingles_{side}"))
                 for end, side in (("src", "a"), ("dst", "b")))
         return saved(pairs.join(a, "src").join(b, "dst").select("src", "dst", "shingles_a", "shingles_b")
                      .mapInArrow(_similar(numerator, denominator), "src long, dst long"))
 
-    links = verified(likely)
-    nodes = nodes.withColumnRenamed("doc_id", "node")
+    # Of the likely neighbours, the nearest smaller one is enough to connect most groups.
+    links = verified(likely.groupBy("dst").agg(F.max("src").alias("src")).select("src", "dst"))
+    nodes = members.select(F.col("doc_id").alias("node"))
     parts = saved(connected_components(links, nodes))
-    links = links.unionByName(verified(_unconnected(entries, members, parts, numerator, denominator)))
+    links = links.unionByName(verified(close(_unconnected(entries, members, parts, numerator, denominator))))
     joined = connected_components(links, nodes)
-    return (described.join(leaders, same_set, "left").join(joined.withColumnRenamed("node", "leader"), "leader", "left")
+    return (described.select("doc_id", *same_set).join(leaders, same_set, "left")
+            .join(joined.withColumnRenamed("node", "leader"), "leader", "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
                     F.coalesce("component", "leader", "doc_id").alias("component_id")))
 
