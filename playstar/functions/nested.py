@@ -13,3 +13,9 @@ def first_album_artist(track: Column | str = "track") -> Column:
     """
     track = F.col(track) if isinstance(track, str) else track
     return F.get(track.getField("album").getField("artists"), 0)
+
+
+def has_album_artist(track: Column | str = "track") -> Column:
+    """True when the album's artist list has an element, even a NULL one."""
+    track = F.col(track) if isinstance(track, str) else track
+    return F.coalesce(F.size(track.getField("album").getField("artists")) > 0, F.lit(False))

@@ -38,7 +38,9 @@ def kmeans(points: DataFrame, key: str, features: list[str], k: int, max_passes:
 
     seeds = points.orderBy(key).limit(k).collect()
     centres = np.array([[float(row[c]) for c in features] for row in seeds])
-    k = len(centres)
+    key_type = points.schema[key].dataType.simpleString()
+    if not len(centres):
+        return points.sparkSession.createDataFrame([], f"{key} {key_type}, cluster int, distance double")
     vectors = points.select(key, *[F.col(c).cast("double").alias(c) for c in features])
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     previous: np.ndarray | None = None
@@ -46,17 +48,19 @@ def kmeans(points: DataFrame, key: str, features: list[str], k: int, max_passes:
         current, before = centres, previous
 
         def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            changed, count = 0, np.zeros(len(current), np.int64)
+            sums = np.zeros((len(current), len(features)))
             for pdf in batches:
                 x = pdf[features].to_numpy(dtype=float)
                 assign = nearest(x, current)
-                changed = len(x) if before is None else int((assign != nearest(x, before)).sum())
-                sums = np.zeros((len(current), len(features)))
+                changed += len(x) if before is None else int((assign != nearest(x, before)).sum())
                 np.add.at(sums, assign, x)
-                out = pd.DataFrame(sums, columns=[f"s_{c}" for c in features])
-                out.insert(0, "changed", [changed] + [0] * (len(current) - 1))
-                out.insert(0, "n", np.bincount(assign, minlength=len(current)))
-                out.insert(0, "cluster", np.arange(len(current), dtype=np.int32))
-                yield out
+                count += np.bincount(assign, minlength=len(current))
+            out = pd.DataFrame(sums, columns=[f"s_{c}" for c in features])
+            out.insert(0, "changed", [changed] + [0] * (len(current) - 1))
+            out.insert(0, "n", count)
+            out.insert(0, "cluster", np.arange(len(current), dtype=np.int32))
+            yield out
 
         # k rows per task reach the driver (bounded by k x partitions); no shuffle per pass.
         parts = vectors.mapInPandas(partials, _partials_schema(features)).collect()
@@ -73,6 +77,7 @@ def kmeans(points: DataFrame, key: str, features: list[str], k: int, max_passes:
         previous, centres = centres, new
         if moved == 0:
             break
+    vectors.unpersist()
     assigning, final = previous, centres
 
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,5 +87,4 @@ def kmeans(points: DataFrame, key: str, features: list[str], k: int, max_passes:
             distance = np.sqrt(((x - final[assign]) ** 2).sum(-1))
             yield pd.DataFrame({key: pdf[key], "cluster": assign.astype(np.int32), "distance": distance})
 
-    key_type = points.schema[key].dataType.simpleString()
     return vectors.mapInPandas(label, f"{key} {key_type}, cluster int, distance double")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from playstar.functions import first_album_artist, play_key
+from playstar.functions import first_album_artist, has_album_artist, play_key
 from playstar.operators.features import attach_features
 
 
@@ -21,10 +21,8 @@ def extract_albums(items: DataFrame) -> DataFrame:
 
 
 def extract_artists(items: DataFrame) -> DataFrame:
-    """The album's first artist; items whose album lists no artist give no row."""
-    artist = first_album_artist("track")
-    return (items.select(artist.alias("artist"))
-            .where(F.col("artist").isNotNull())
+    """The album's first artist; items whose album lists no artist give no row, a NULL first element gives one of NULLs."""
+    return (items.where(has_album_artist("track")).select(first_album_artist("track").alias("artist"))
             .select(F.col("artist.id").alias("artist_id"),
                     F.col("artist.name").alias("name"),
                     F.col("artist.type").alias("artist_type")))

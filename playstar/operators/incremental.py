@@ -27,8 +27,15 @@ def check_columns(df: DataFrame, expected: T.StructType, what: str,
 
 
 def conform(df: DataFrame, expected: T.StructType, what: str,
-            keep: tuple[str, ...] = ()) -> DataFrame:
-    """Bind columns by name and cast them to ``expected``; ``keep`` columns follow unchanged."""
+            keep: tuple[str, ...] = (), required: tuple[str, ...] = ()) -> DataFrame:
+    """Bind columns by name and cast them to ``expected``.
+
+    ``required`` columns, which must be there, and those of ``keep`` that are
+    there follow unchanged.
+    """
+    keep = (*required, *keep)
+    if missing := [c for c in required if c not in df.columns]:
+        raise SchemaMismatch(f"{what}: missing columns {missing}")
     check_columns(df, expected, what, extra_allowed=keep)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in expected.fields],
                      *[F.col(c) for c in keep if c in df.columns])
@@ -62,21 +69,19 @@ def key_match(left: DataFrame, right: DataFrame, key: str, null_safe: bool) -> C
     return left[key].eqNullSafe(right[key]) if null_safe else left[key] == right[key]
 
 
-def absent_keys(batch: DataFrame, stored: DataFrame, key: str, null_safe: bool,
-                batch_keys: int | None = None, broadcast_limit: int = 2_000_000) -> DataFrame:
-    """Batch rows whose key the stored table does not hold.
-
-    A left anti join cannot broadcast its left side, so a small batch against
-    a huge table would shuffle every stored key. When the batch's key count is
-    known to be at most ``broadcast_limit``, the stored keys are first
-    semi-joined to the broadcast batch keys (no shuffle of the stored table),
-    and the batch is anti-joined to those few matches. Otherwise both sides
-    shuffle on the key.
-    """
+def absent_keys(batch: DataFrame, stored: DataFrame, key: str, null_safe: bool) -> DataFrame:
+    """Batch rows whose key the stored table does not hold."""
     stored_keys = stored.select(key)
-    if batch_keys is not None and batch_keys <= broadcast_limit:
-        keys = batch.select(key).distinct()
-        matched = stored_keys.join(F.broadcast(keys), key_match(stored_keys, keys, key, null_safe),
-                                   "left_semi")
-        return batch.join(F.broadcast(matched), key_match(batch, matched, key, null_safe), "left_anti")
     return batch.join(stored_keys, key_match(batch, stored_keys, key, null_safe), "left_anti")
+
+
+def known_keys(batch: DataFrame, stored: DataFrame, key: str, null_safe: bool) -> DataFrame:
+    """The stored keys that the batch has too.
+
+    An anti join cannot broadcast its left side, so a small batch would shuffle
+    every key of a huge table. This semi join can, and Spark decides by the
+    batch's size, which it knows when the batch was saved. Give the result to
+    ``absent_keys`` as the stored side.
+    """
+    stored_keys, batch_keys = stored.select(key), batch.select(key)
+    return stored_keys.join(batch_keys, key_match(stored_keys, batch_keys, key, null_safe), "left_semi")

@@ -12,12 +12,12 @@ def unnest_items(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "listener
 
     An empty or NULL list yields no rows; repeated items stay repeated. The
     explode keeps only the page columns named in ``keep``, so the scan reads
-    nothing else.
+    nothing else; of ``played_at`` and ``track``, those that the pages were read with.
     """
+    fields = pages.schema["items"].dataType.elementType.fieldNames()
     return (pages.select(*keep, F.posexplode("items").alias("item_index", "item"))
             .select(*keep, F.col("item_index").cast("int").alias("item_index"),
-                    F.col("item.played_at").alias("played_at"),
-                    F.col("item.track").alias("track")))
+                    *(F.col(f"item.{name}").alias(name) for name in ("played_at", "track") if name in fields)))
 
 
 def is_valid_item(track: Column | str = "track") -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playstar.functions import parse_played_at
 from playstar.operators.unnest import valid_items
-from playstar.plans.common import tables
+from playstar.plans.common import feed, tables
 from playstar.plans.feed_reports import ITEMS_SQL, VALID_SQL, parsed_time_sql
 
 DISTINCT_RSD = 0.01
@@ -30,7 +30,7 @@ def compute_approx_daily_listeners(pages: DataFrame) -> DataFrame:
 
 def approx_daily_listeners(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct active listeners per day in the landed feed."""
-    return compute_approx_daily_listeners(*tables(spark, folder, "feed_pages"))
+    return compute_approx_daily_listeners(feed(spark, folder, "played_at", "track.album.id"))
 
 
 APPROX_DAILY_LISTENERS_SQL = f"""

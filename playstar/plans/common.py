@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from playstar.sources.tables import read_table
+from playstar.sources.feed import read_feed_pages
+from playstar.sources.tables import read_table, table_path
 
 
 def tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, name) for name in names]
 
 
+def feed(spark: SparkSession, folder: str, *item_fields: str) -> DataFrame:
+    """The landed feed pages, read with the named item fields only."""
+    return read_feed_pages(spark, table_path(folder, "feed_pages"), item_fields=item_fields)
+
+
 def play_date(col: str = "played_at") -> Column:
     """Calendar date of a zone-less timestamp (the wall-clock date, no zone shift)."""
     return F.to_date(F.col(col))

@@ -1,11 +1,13 @@
 """Reports over the landed feed: page scans, item projections and validation.
 
-Everything reads the feed with the minimal nested schema and explodes items
-once; column pruning keeps the scan to the fields each report names.
+Each report reads the feed with only the item fields it names and explodes items once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playstar.functions import (complete_release_date, parse_played_at, play_key,
@@ -13,7 +15,9 @@ from playstar.functions import (complete_release_date, parse_played_at, play_key
 from playstar.operators import extract
 from playstar.operators.incremental import absent_keys, pick_one_per_key
 from playstar.operators.unnest import item_rejection, unnest_items, valid_items
-from playstar.plans.common import tables
+from playstar.plans.common import feed, tables
+from playstar.schemas import PLAY_FIELDS
+from playstar.sources.tables import table_path
 
 # DuckDB building blocks of the SQL statements below: items with their position,
 # the played_at parse and the release-date completion, spelled out in SQL.
@@ -26,7 +30,7 @@ PLAY_ID_SQL = "md5(coalesce(it.track.id, 'None') || '-' || coalesce(it.played_at
 
 def parsed_time_sql(col: str) -> str:
     return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?Z') "
-            f"AND substr({col}, 12, 2) < '24' "
+            f"AND substr({col}, 12, 2) < '24' AND substr({col}, 1, 4) <> '0000' "
             f"THEN try_cast(replace(substr({col}, 1, length({col}) - 1), 'T', ' ') AS TIMESTAMP) END")
 
 
@@ -41,10 +45,6 @@ def completed_date_sql(col: str) -> str:
             f"AND substr({text}, 1, 4) <> '0000' THEN try_cast({text} AS DATE) END")
 
 
-def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return tables(spark, folder, "feed_pages")[0]
-
-
 # --- scans and projections -------------------------------------------------
 
 def compute_scan_feed(pages: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def compute_scan_feed(pages: DataFrame) -> DataFrame:
 
 def scan_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed page with its item count, read with the explicit nested schema."""
-    return compute_scan_feed(_feed(spark, folder))
+    return compute_scan_feed(feed(spark, folder, "played_at"))
 
 
 SCAN_FEED_SQL = """
@@ -70,7 +70,7 @@ def compute_unnest_items(pages: DataFrame) -> DataFrame:
 
 def unnest_items_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row per feed item with its position and raw identifying fields."""
-    return compute_unnest_items(_feed(spark, folder))
+    return compute_unnest_items(feed(spark, folder, *PLAY_FIELDS))
 
 
 UNNEST_ITEMS_SQL = f"""
@@ -88,7 +88,7 @@ def compute_validate_feed_items(pages: DataFrame) -> DataFrame:
 
 def validate_feed_items(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: items a load would reject, with the first reason that applies."""
-    return compute_validate_feed_items(_feed(spark, folder))
+    return compute_validate_feed_items(feed(spark, folder, "played_at", "track.album.release_date"))
 
 
 _REASON_SQL = f"""CASE WHEN it.track IS NULL THEN 'no_track'
@@ -112,7 +112,7 @@ def compute_feed_quality_report(pages: DataFrame) -> DataFrame:
 
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Items and pages per validation outcome ('ok' or the rejection reason)."""
-    return compute_feed_quality_report(_feed(spark, folder))
+    return compute_feed_quality_report(feed(spark, folder, "played_at", "track.album.release_date"))
 
 
 FEED_QUALITY_REPORT_SQL = f"""
@@ -123,7 +123,8 @@ SELECT coalesce({_REASON_SQL}, 'ok') AS outcome, count(*) AS items, count(DISTIN
 
 def extract_albums_report(spark: SparkSession, folder: str) -> DataFrame:
     """Album rows of all valid items, in the staged layout, duplicates kept."""
-    return extract.extract_albums(valid_items(_feed(spark, folder), keep=()))
+    return extract.extract_albums(valid_items(
+        feed(spark, folder, *(f"track.album.{name}" for name in ("id", "name", "release_date", "album_type"))), keep=()))
 
 
 EXTRACT_ALBUMS_SQL = f"""
@@ -135,7 +136,7 @@ SELECT it.track.album.id AS album_id, it.track.album.name AS name, it.track.albu
 
 def extract_artists_report(spark: SparkSession, folder: str) -> DataFrame:
     """The album's first artist of every valid item, duplicates kept."""
-    return extract.extract_artists(valid_items(_feed(spark, folder), keep=()))
+    return extract.extract_artists(valid_items(feed(spark, folder, "track.album.artists"), keep=()))
 
 
 EXTRACT_ARTISTS_SQL = f"""
@@ -148,7 +149,8 @@ FROM items WHERE {VALID_SQL} AND len(it.track.album.artists) > 0
 
 def extract_tracks_report(spark: SparkSession, folder: str) -> DataFrame:
     """Track rows of all valid items with the service's latest features."""
-    pages, answers = tables(spark, folder, "feed_pages", "audio_features")
+    pages = feed(spark, folder, "track.id", "track.name", "track.popularity", "track.type", "track.album.id")
+    answers, = tables(spark, folder, "audio_features")
     return extract.extract_tracks(valid_items(pages, keep=()), answers)
 
 
@@ -167,7 +169,7 @@ FROM items LEFT JOIN latest l ON l.id = it.track.id WHERE {VALID_SQL}
 
 def extract_plays_report(spark: SparkSession, folder: str) -> DataFrame:
     """Play rows of all valid items with their stable key, raw time kept."""
-    return extract.extract_plays(valid_items(_feed(spark, folder), keep=()))
+    return extract.extract_plays(valid_items(feed(spark, folder, *PLAY_FIELDS, "track.album.artists.id"), keep=()))
 
 
 EXTRACT_PLAYS_SQL = f"""
@@ -187,7 +189,7 @@ def compute_normalize_release_dates(pages: DataFrame) -> DataFrame:
 
 def normalize_release_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct raw release date and the date the warehouse stores for it."""
-    return compute_normalize_release_dates(_feed(spark, folder))
+    return compute_normalize_release_dates(feed(spark, folder, "track.album.release_date"))
 
 
 NORMALIZE_RELEASE_DATES_SQL = f"""
@@ -203,7 +205,7 @@ def compute_parse_play_times(pages: DataFrame) -> DataFrame:
 
 def parse_play_times(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct raw played_at text and the zone-less timestamp stored for it."""
-    return compute_parse_play_times(_feed(spark, folder))
+    return compute_parse_play_times(feed(spark, folder, "played_at", "track.album.id"))
 
 
 PARSE_PLAY_TIMES_SQL = f"""
@@ -221,7 +223,7 @@ def compute_release_date_precision(pages: DataFrame) -> DataFrame:
 
 def release_date_precision_report(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (album, raw date) pairs by precision: day, month, year, invalid or missing."""
-    return compute_release_date_precision(_feed(spark, folder))
+    return compute_release_date_precision(feed(spark, folder, "track.album.id", "track.album.release_date"))
 
 
 RELEASE_DATE_PRECISION_SQL = f"""
@@ -241,21 +243,27 @@ FROM pairs GROUP BY 1
 def compute_duplicate_pages(pages: DataFrame) -> DataFrame:
     """Pages equal in listener, fetch time and the whole item list; the smallest id is the original.
 
-    The group minimum is a partial aggregate, so a large group of copies is
-    reduced map-side; the join back moves one row per page.
+    All item fields count, so the pages must be read whole. Only a digest of the
+    items is shuffled to find suspects; whole lists are compared among those.
     """
-    content = ["listener_id", "fetched_at", "items"]
-    originals = pages.groupBy(*content).agg(F.min("page_id").alias("original_page_id"),
-                                            F.count(F.lit(1)).alias("copies"))
-    repeated = originals.where(F.col("copies") > 1).drop("copies")
-    return (pages.join(repeated, content)
-            .where(F.col("page_id") != F.col("original_page_id"))
-            .select("page_id", "original_page_id"))
+    pages = pages.select("page_id", "listener_id", "fetched_at", "items", F.xxhash64("items").alias("digest"))
+    suspects = (pages.groupBy("listener_id", "fetched_at", "digest").agg(F.count("*").alias("copies"))
+                .where("copies > 1").drop("copies"))
+    pages = pages.alias("p").join(suspects.alias("s"), _same("p", "s", "digest", "listener_id", "fetched_at"), "left_semi")
+    content = ["listener_id", "fetched_at", "digest", "items"]
+    originals = pages.groupBy(*content).agg(F.min("page_id").alias("original_page_id"))
+    return (pages.alias("p").join(originals.alias("o"), _same("p", "o", *reversed(content)))
+            .where("page_id != original_page_id").select("page_id", "original_page_id"))
+
+
+def _same(left: str, right: str, *columns: str) -> F.Column:
+    """Equal in all columns, NULL counting as equal to NULL."""
+    return reduce(and_, (F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in columns))
 
 
 def duplicate_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages that landed more than once, each copy with its original's id."""
-    return compute_duplicate_pages(_feed(spark, folder))
+    return compute_duplicate_pages(spark.read.parquet(table_path(folder, "feed_pages")))
 
 
 DUPLICATE_PAGES_SQL = """
@@ -282,7 +290,7 @@ def compute_late_plays(pages: DataFrame) -> DataFrame:
 
 def late_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Plays first landed more than 48 hours after they happened (offline devices)."""
-    return compute_late_plays(_feed(spark, folder))
+    return compute_late_plays(feed(spark, folder, *PLAY_FIELDS))
 
 
 LATE_PLAYS_SQL = f"""
@@ -308,7 +316,7 @@ def compute_page_overlap_by_listener(pages: DataFrame) -> DataFrame:
 
 def page_overlap_by_listener(spark: SparkSession, folder: str) -> DataFrame:
     """Per listener: pages, landed items, distinct plays and items repeating an earlier one."""
-    return compute_page_overlap_by_listener(_feed(spark, folder))
+    return compute_page_overlap_by_listener(feed(spark, folder, *PLAY_FIELDS))
 
 
 PAGE_OVERLAP_BY_LISTENER_SQL = f"""
@@ -331,7 +339,8 @@ def compute_unseen_plays(pages: DataFrame, fct_plays: DataFrame) -> DataFrame:
 
 def unseen_plays(spark: SparkSession, folder: str) -> DataFrame:
     """The play delta a load of the landed feed would append to the warehouse."""
-    return compute_unseen_plays(*tables(spark, folder, "feed_pages", "fct_plays"))
+    return compute_unseen_plays(feed(spark, folder, *PLAY_FIELDS, "track.album.artists.id"),
+                                *tables(spark, folder, "fct_plays"))
 
 
 UNSEEN_PLAYS_SQL = f"""
@@ -362,7 +371,8 @@ def compute_popularity_conflicts(pages: DataFrame, dim_tracks: DataFrame) -> Dat
 
 def popularity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored tracks whose feed popularity differs from the value kept at first load."""
-    return compute_popularity_conflicts(*tables(spark, folder, "feed_pages", "dim_tracks"))
+    return compute_popularity_conflicts(feed(spark, folder, "track.id", "track.popularity", "track.album.id"),
+                                        *tables(spark, folder, "dim_tracks"))
 
 
 POPULARITY_CONFLICTS_SQL = f"""

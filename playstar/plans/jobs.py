@@ -15,11 +15,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from playstar.functions import first_album_artist
+from playstar.functions import has_album_artist
 from playstar.operators import extract
 from playstar.operators.features import latest_features
 from playstar.operators.incremental import absent_keys, check_columns, conform, pick_one_per_key
-from playstar.operators.unnest import is_valid_item, unnest_items
+from playstar.operators.unnest import is_valid_item, item_rejection, unnest_items
 from playstar.plans.loading import ON_INVALID, load_table, to_warehouse_rows
 from playstar.schemas import FEATURE_COLUMNS, SPECS, STAR_SCHEMA, TRACKS, TableSpec
 from playstar.session import checkpoint_root
@@ -41,37 +41,42 @@ class StageReport:
     rows: dict[str, int]  # staged table name -> rows written
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per kind of record: album, artist, track and play."""
         return spark.createDataFrame(
-            [(name, self.run_date, count) for name, count in self.rows.items()],
+            [(name.removeprefix("staged_").removesuffix("s"), self.run_date, count) for name, count in self.rows.items()],
             "table_name string, run_date date, row_count bigint")
 
 
 def stage_feed_batch(spark: SparkSession, pages: DataFrame, answers: DataFrame, staging: StagingArea,
-                     run_date: dt.date, on_invalid: str = "fail") -> StageReport:
+                     run_date: dt.date, on_invalid: str = "fail", arrival: str | None = None) -> StageReport:
     """Flatten feed pages into the four staged tables of ``run_date``.
 
     Items without a track or album stop the job before any write, or are
-    skipped and counted under ``on_invalid='null'``. A second staging of the
-    same run date replaces the first; other dates are untouched.
+    skipped, counted and kept with the reason in the staged table
+    ``rejected_items`` under ``on_invalid='null'``. A second staging of the same
+    run date replaces the first, or only that of the same ``arrival`` if one is
+    named; other dates are untouched.
     """
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}")
-    items = unnest_items(pages, keep=())
+    items = unnest_items(pages, keep=("page_id",))
     valid = items.where(is_valid_item())
     counts = items.agg(
         F.count(F.when(~is_valid_item(), F.lit(1))).alias("skipped"),
         F.count(F.when(is_valid_item(), F.lit(1))).alias("valid"),
-        F.count(F.when(is_valid_item() & first_album_artist("track").isNotNull(), F.lit(1))).alias("artists"),
+        F.count(F.when(is_valid_item() & has_album_artist("track"), F.lit(1))).alias("artists"),
     ).first()
     if counts["skipped"] and on_invalid == "fail":
         raise InvalidItems(f"{counts['skipped']} feed items have no track or no album")
+    rejected = items.where(~is_valid_item()).select("page_id", "item_index", item_rejection().alias("reason"), "played_at")
+    staging.stage("rejected_items", rejected, run_date, arrival)
     # The exploded items feed four writes; keep them instead of exploding four times.
     valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        staging.stage("staged_albums", extract.extract_albums(valid), run_date)
-        staging.stage("staged_artists", extract.extract_artists(valid), run_date)
-        staging.stage("staged_tracks", extract.extract_tracks(valid, answers), run_date)
-        staging.stage("staged_plays", extract.extract_plays(valid), run_date)
+        staging.stage("staged_albums", extract.extract_albums(valid), run_date, arrival)
+        staging.stage("staged_artists", extract.extract_artists(valid), run_date, arrival)
+        staging.stage("staged_tracks", extract.extract_tracks(valid, answers), run_date, arrival)
+        staging.stage("staged_plays", extract.extract_plays(valid), run_date, arrival)
     finally:
         valid.unpersist()
     rows = {"staged_albums": counts["valid"], "staged_artists": counts["artists"],
@@ -89,7 +94,8 @@ def check_warehouse(warehouse: Warehouse, names: tuple[str, ...]) -> None:
 
 def ingest_feed(spark: SparkSession, pages: DataFrame, answers: DataFrame, staging: StagingArea,
                 warehouse: Warehouse, run_date: dt.date, on_invalid: str = "fail",
-                tables: tuple[str, ...] = tuple(spec.name for spec in STAR_SCHEMA)) -> DataFrame:
+                tables: tuple[str, ...] = tuple(spec.name for spec in STAR_SCHEMA),
+                arrival: str | None = None) -> DataFrame:
     """Stage the pages under ``run_date``, then append unseen keys table by table.
 
     Albums, artists and tracks load before plays. ``tables`` limits the run to
@@ -98,13 +104,13 @@ def ingest_feed(spark: SparkSession, pages: DataFrame, answers: DataFrame, stagi
     """
     targets = tuple(spec.name for spec in STAR_SCHEMA if spec.name in tables)
     check_warehouse(warehouse, targets)
-    report = stage_feed_batch(spark, pages, answers, staging, run_date, on_invalid)
+    report = stage_feed_batch(spark, pages, answers, staging, run_date, on_invalid, arrival)
     LOG.info("ingest %s: staged %s, skipped %d items without track or album",
              run_date, report.rows, report.skipped_items)
     results = []
     for name in targets:
         spec = SPECS[name]
-        staged = staging.read(spec.staged_name, run_date, schema=spec.staged)
+        staged = staging.read(spec.staged_name, run_date, schema=spec.staged, arrival=arrival)
         result = load_table(spark, warehouse, spec, staged, on_invalid)
         results.append((name, report.rows[spec.staged_name], result.inserted_rows))
     return spark.createDataFrame(results, "table_name string, staged_rows bigint, inserted_rows bigint")
@@ -118,7 +124,7 @@ def plan_history(spec: TableSpec, staged: DataFrame, stored: DataFrame) -> DataF
     the first row by (run_date, loader order), so the whole replay is one
     plan; keys already stored are dropped with the same anti join as a load.
     """
-    batch = conform(staged, spec.staged, f"staged batch for {spec.name}", keep=("run_date",))
+    batch = conform(staged, spec.staged, f"staged batch for {spec.name}", required=("run_date",))
     picked = pick_one_per_key(batch, spec.key, ["run_date", *spec.order_columns])
     return absent_keys(picked, stored, spec.key, spec.null_safe_key)
 

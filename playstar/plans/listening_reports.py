@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from playstar.operators.listening import listener_plays, sessionize, with_previous_play
-from playstar.plans.common import tables
+from playstar.plans.common import feed, tables
 from playstar.plans.feed_reports import ITEMS_SQL, PLAY_ID_SQL, VALID_SQL, parsed_time_sql
+from playstar.schemas import PLAY_FIELDS
 
 
 def _plays(spark: SparkSession, folder: str) -> DataFrame:
     # Written once to the checkpoint folder: every report below reads the
     # plays several times (self-joins by day), and the nested feed should be
     # scanned and exploded only once.
-    return listener_plays(tables(spark, folder, "feed_pages")[0]).checkpoint(eager=True)
+    return listener_plays(feed(spark, folder, *PLAY_FIELDS)).checkpoint(eager=True)
 
 
 # DuckDB form of the listener plays, shared by the SQL statements below.

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playstar.functions import complete_release_date, parse_played_at
-from playstar.operators.incremental import absent_keys, conform, pick_one_per_key
+from playstar.operators.incremental import absent_keys, conform, known_keys, pick_one_per_key
 from playstar.schemas import ALBUMS, ARTISTS, PLAYS, TRACKS, TableSpec
 from playstar.session import checkpoint_root
 from playstar.sources.warehouse import MissingTable, Warehouse
+from playstar.sources.work import saved
 
 ON_INVALID = ("fail", "null")
 
@@ -55,15 +56,14 @@ def _converted_invalid(spec: TableSpec) -> F.Column | None:
     return None
 
 
-def new_rows(spec: TableSpec, batch: DataFrame, stored: DataFrame,
-             batch_keys: int | None = None) -> DataFrame:
+def new_rows(spec: TableSpec, batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows the load appends: first row per key, keys absent from ``stored``, converted.
 
     Conversion runs after the anti join, so a bad value on a stored key never
     fails a load (it is not inserted anyway).
     """
     picked = pick_one_per_key(batch, spec.key, spec.order_columns)
-    return absent_keys(picked, stored, spec.key, spec.null_safe_key, batch_keys)
+    return absent_keys(picked, stored, spec.key, spec.null_safe_key)
 
 
 def plan_load(spec: TableSpec, staged: DataFrame, stored: DataFrame) -> DataFrame:
@@ -83,9 +83,10 @@ def load_table(spark: SparkSession, warehouse: Warehouse, spec: TableSpec, stage
         raise MissingTable(f"table {warehouse.namespace}.{spec.name} does not exist")
     stored = warehouse.read(spec.name)
     # One pass over the batch: the first row per key plus how many staged rows the key had.
-    picked = pick_one_per_key(batch, spec.key, spec.order_columns, count_as="_rows").checkpoint(eager=True)
-    sizes = picked.agg(F.count(F.lit(1)).alias("keys"), F.sum("_rows").alias("rows")).first()
-    delta = absent_keys(picked.drop("_rows"), stored, spec.key, spec.null_safe_key, batch_keys=sizes["keys"])
+    picked = saved(pick_one_per_key(batch, spec.key, spec.order_columns, count_as="_rows"))
+    staged_rows = picked.agg(F.sum("_rows")).first()[0] or 0
+    known = known_keys(picked, stored, spec.key, spec.null_safe_key)
+    delta = absent_keys(picked.drop("_rows"), known, spec.key, spec.null_safe_key)
     invalid = _converted_invalid(spec)
     marked = delta.withColumn("_invalid", invalid if invalid is not None else F.lit(False))
     marked = marked.checkpoint(eager=True)
@@ -96,7 +97,7 @@ def load_table(spark: SparkSession, warehouse: Warehouse, spec: TableSpec, stage
     inserted = to_warehouse_rows(spec, marked.drop("_invalid"))
     if counts["rows"]:
         warehouse.append(spec, inserted)
-    return LoadResult(spec.name, sizes["rows"] or 0, counts["rows"], inserted)
+    return LoadResult(spec.name, staged_rows, counts["rows"], inserted)
 
 
 def load_albums(spark: SparkSession, warehouse: Warehouse, staged: DataFrame,

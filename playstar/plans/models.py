@@ -9,9 +9,10 @@ from playstar.operators.graph import connected_components, pagerank
 from playstar.operators.listening import listener_plays
 from playstar.operators.similarity import exact_knn
 from playstar.operators.unnest import valid_items
-from playstar.plans.common import tables
+from playstar.plans.common import feed, tables
 from playstar.plans.listening_reports import compute_next_track_transitions
-from playstar.schemas import RATIO_FEATURES
+from playstar.schemas import PLAY_FIELDS, RATIO_FEATURES
+from playstar.sources.work import saved
 
 
 def feature_points(dim_tracks: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def compute_artist_collaboration_components(pages: DataFrame) -> DataFrame:
 
 def artist_collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
     """Artists grouped into communities connected by shared album credits."""
-    return compute_artist_collaboration_components(tables(spark, folder, "feed_pages")[0])
+    return compute_artist_collaboration_components(feed(spark, folder, "track.album.artists.id"))
 
 
 def compute_track_transition_pagerank(pages: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def compute_track_transition_pagerank(pages: DataFrame) -> DataFrame:
 
 def track_transition_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Tracks ranked by how listeners flow into them (PageRank over session transitions)."""
-    return compute_track_transition_pagerank(tables(spark, folder, "feed_pages")[0])
+    return compute_track_transition_pagerank(feed(spark, folder, *PLAY_FIELDS))
 
 
 def compute_popularity_from_features(dim_tracks: DataFrame, answers: DataFrame, seed: int = 7) -> DataFrame:
@@ -110,12 +111,24 @@ def popularity_from_features(spark: SparkSession, folder: str) -> DataFrame:
     return compute_popularity_from_features(*tables(spark, folder, "dim_tracks", "audio_features"))
 
 
+def _numbered(ids: DataFrame, number: str) -> DataFrame:
+    """The distinct ids, numbered from 0 without gaps.
+
+    The places within partitions are written before they are used, as another
+    evaluation could order the rows differently.
+    """
+    placed = saved(ids.distinct().select("*", F.spark_partition_id().alias("part"),
+                                         F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("at")))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # over one row per partition
+    starts = placed.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+    return placed.join(starts, "part").select(*ids.columns, (F.col("start") + F.col("at")).alias(number))
+
+
 def compute_next_track_recommendations(pages: DataFrame, per_listener: int = 10, seed: int = 7) -> DataFrame:
     """Top tracks per listener that they have not played, by implicit-feedback ALS.
 
     Play counts per (listener, track) are the implicit ratings. Track ids get
-    dense integer indexes through ``zipWithIndex`` (distributed, no driver-side
-    dictionary). To return ``per_listener`` unplayed tracks exactly, each
+    dense integer numbers, which are written once so that every join sees the same. To return ``per_listener`` unplayed tracks exactly, each
     listener asks for ``per_listener`` plus their own number of played tracks;
     listeners are grouped by that count rounded up to a power of two, so the
     over-fetch stays within a factor of two.
@@ -124,15 +137,7 @@ def compute_next_track_recommendations(pages: DataFrame, per_listener: int = 10,
 
     plays = listener_plays(pages).where(F.col("track_id").isNotNull())
     counts = plays.groupBy("listener_id", "track_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
-    spark = pages.sparkSession
-    track_ids = counts.select("track_id").distinct()
-    indexed = spark.createDataFrame(
-        track_ids.rdd.zipWithIndex().map(lambda pair: (pair[0][0], int(pair[1]))),
-        "track_id string, item long")
-    listeners = counts.select("listener_id").distinct()
-    users = spark.createDataFrame(
-        listeners.rdd.zipWithIndex().map(lambda pair: (int(pair[0][0]), int(pair[1]))),
-        "listener_id long, user long")
+    indexed, users = _numbered(counts.select("track_id"), "item"), _numbered(counts.select("listener_id"), "user")
     ratings = (counts.join(indexed, "track_id").join(users, "listener_id")
                .select(F.col("user").cast("int").alias("user"), F.col("item").cast("int").alias("item"), "plays")
                .checkpoint(eager=True))
@@ -159,4 +164,4 @@ def compute_next_track_recommendations(pages: DataFrame, per_listener: int = 10,
 
 def next_track_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """For each listener, ten tracks they have not played, from all listeners' histories."""
-    return compute_next_track_recommendations(tables(spark, folder, "feed_pages")[0])
+    return compute_next_track_recommendations(feed(spark, folder, *PLAY_FIELDS))

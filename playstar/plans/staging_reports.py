@@ -106,7 +106,7 @@ DEDUPE_STAGED_PLAYS_SQL = "SELECT DISTINCT play_id, track_id, album_id, artist_i
 def conform_staged_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """The staged track batch checked by column name and cast to the stored types."""
     staged = tables(spark, folder, "staged_tracks")[0]
-    return conform(staged, TRACKS.stored, "staged_tracks", keep=("run_date",))
+    return conform(staged, TRACKS.stored, "staged_tracks", required=("run_date",))
 
 
 _TRACK_COLUMNS_SQL = ", ".join(
@@ -117,7 +117,7 @@ CONFORM_STAGED_TRACKS_SQL = f"SELECT {_TRACK_COLUMNS_SQL}, run_date FROM staged_
 
 def pick_track_version(spark: SparkSession, folder: str) -> DataFrame:
     """One deterministic row per staged track id (first by the non-key columns, NULLs last)."""
-    staged = conform(tables(spark, folder, "staged_tracks")[0], TRACKS.stored, "staged_tracks", keep=("run_date",))
+    staged = conform(tables(spark, folder, "staged_tracks")[0], TRACKS.stored, "staged_tracks", required=("run_date",))
     return pick_one_per_key(staged.drop("run_date"), TRACKS.key, TRACKS.order_columns)
 
 

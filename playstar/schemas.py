@@ -17,8 +17,7 @@ _ARTIST = T.StructType([
     T.StructField("type", T.StringType()),
 ])
 
-# Minimal read schema of one landed feed page. Only the fields the warehouse
-# uses are named, so Parquet and JSON readers prune everything else.
+# Read schema of one landed feed page: the fields that the warehouse uses.
 FEED_PAGE_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("listener_id", T.LongType()),
@@ -41,6 +40,33 @@ FEED_PAGE_SCHEMA = T.StructType([
     ]))),
 ])
 
+# Item fields that identify a play; the album tells whether the item is valid.
+PLAY_FIELDS = ("played_at", "track.id", "track.album.id")
+
+
+def feed_page_schema(*item_fields: str) -> T.StructType:
+    """The page schema with only the named item fields, such as ``track.album.id``.
+
+    The optimizer does not prune fields of exploded items, so the reader is told
+    which ones a job needs. A struct that is NULL stays NULL with any of its fields.
+    """
+    def narrowed(kind: T.DataType, paths: list[str]) -> T.DataType:
+        if "" in paths:
+            return kind
+        if isinstance(kind, T.ArrayType):
+            return T.ArrayType(narrowed(kind.elementType, paths))
+        heads = {path.partition(".")[0] for path in paths}
+        if heads - set(kind.fieldNames()):
+            raise ValueError(f"unknown item fields: {sorted(heads - set(kind.fieldNames()))}")
+        return T.StructType([
+            T.StructField(field.name, narrowed(field.dataType, [path.partition(".")[2] for path in paths
+                                                                if path.partition(".")[0] == field.name]))
+            for field in kind.fields if field.name in heads])
+
+    return T.StructType([T.StructField(field.name, narrowed(field.dataType, list(item_fields)))
+                         if field.name == "items" and item_fields else field for field in FEED_PAGE_SCHEMA.fields])
+
+
 # The ten audio features stored on a track, in warehouse order.
 FEATURE_COLUMNS = [
     "danceability", "energy", "speechiness", "acousticness", "instrumentalness",

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstar.schemas import FEED_PAGE_SCHEMA
+from playstar.schemas import feed_page_schema
 
 
-def read_feed_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read landed feed pages (one row per page) with the minimal nested schema.
+def read_feed_pages(spark: SparkSession, path: str, fmt: str = "parquet",
+                    item_fields: tuple[str, ...] = ()) -> DataFrame:
+    """Read landed feed pages (one row per page) with the item fields that a job names, or all the warehouse uses.
 
-    Fields the schema does not name are never read (the Parquet reader prunes
-    them); absent nested fields read as NULL. JSON landing files are read with
+    Other fields are never read from Parquet; absent nested fields read as NULL. JSON landing files are read with
     ``FAILFAST`` so that a malformed page fails the job instead of vanishing.
     """
-    reader = spark.read.schema(FEED_PAGE_SCHEMA)
+    reader = spark.read.schema(feed_page_schema(*item_fields))
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "json":
@@ -23,9 +23,9 @@ def read_feed_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
 
 
 def stream_feed_pages(spark: SparkSession, path: str, fmt: str = "parquet",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, item_fields: tuple[str, ...] = ()) -> DataFrame:
     """The same scan as a stream over a landing folder: each new file is a batch of pages."""
-    reader = spark.readStream.schema(FEED_PAGE_SCHEMA)
+    reader = spark.readStream.schema(feed_page_schema(*item_fields))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "parquet":

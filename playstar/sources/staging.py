@@ -1,4 +1,4 @@
-"""The staging area: one Parquet dataset per staged table, partitioned by run date."""
+"""The staging area: one Parquet dataset per staged table, in a folder per run date and arrival."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from playstar.sources import fs
 
 STAGED_TABLES = ("staged_albums", "staged_artists", "staged_tracks", "staged_plays")
+WHOLE_DAY = "day"
 
 
 class StagingArea:
@@ -20,26 +21,35 @@ class StagingArea:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def stage(self, table: str, rows: DataFrame, run_date: dt.date) -> None:
-        """Write a day's batch, replacing an earlier staging of the same run date only."""
-        (rows.withColumn("run_date", F.lit(run_date).cast("date"))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_date")
-         .parquet(self.path(table)))
-
-    def read(self, table: str, run_date: dt.date | None = None,
-             schema: T.StructType | None = None) -> DataFrame:
-        """A staged table, or one day of it. With ``schema`` (the staged columns),
-        a day that staged no rows reads as an empty batch."""
+    def stage(self, table: str, rows: DataFrame, run_date: dt.date, arrival: str | None = None) -> None:
+        """Write a batch of a day.
+
+        Without ``arrival`` it replaces all that was staged for the run date, also
+        when it has no rows. A named arrival replaces only an earlier one of the
+        same name, so several batches of one day stay side by side.
+        """
+        day = f"{self.path(table)}/run_date={run_date.isoformat()}"
+        if arrival is None:
+            (rows.withColumn("arrival", F.lit(WHOLE_DAY)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy("arrival").parquet(day))
+        else:
+            rows.write.mode("overwrite").parquet(f"{day}/arrival={arrival}")
+
+    def read(self, table: str, run_date: dt.date | None = None, schema: T.StructType | None = None,
+             arrival: str | None = None) -> DataFrame:
+        """A staged table, one day of it or one arrival. With ``schema`` (the staged
+        columns), a day that staged no rows reads as an empty batch."""
+        reader = self.spark.read
         if schema is not None:
-            full = T.StructType(schema.fields + [T.StructField("run_date", T.DateType())])
+            full = T.StructType([*schema.fields, T.StructField("run_date", T.DateType()),
+                                 T.StructField("arrival", T.StringType())])
             if not any(name.startswith("run_date=") for name in fs.list_names(self.spark, self.path(table))):
-                return self.spark.createDataFrame([], full)
-            df = self.spark.read.schema(full).parquet(self.path(table))
-        else:
-            df = self.spark.read.parquet(self.path(table))
+                return self.spark.createDataFrame([], full).drop("arrival")
+            reader = reader.schema(full)
+        df = reader.parquet(self.path(table))
+        # Partition filters: only the folders asked for are read.
         if run_date is not None:
-            # A partition filter: only that day's folder is listed and read.
             df = df.where(F.col("run_date") == F.lit(run_date).cast("date"))
-        return df
+        if arrival is not None:
+            df = df.where(F.col("arrival") == arrival)
+        return df.drop("arrival")

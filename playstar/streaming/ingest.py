@@ -19,16 +19,17 @@ def run_ingest_stream(spark: SparkSession, landing: str, checkpoint: str, answer
     Progress lives in ``checkpoint``: a restart skips files already loaded and
     replays at most the unfinished batch, which inserts nothing twice because
     every load appends only unseen keys. Late plays are loaded like any other.
-    A micro-batch is staged under the date of its latest page; a later batch
-    of the same date replaces that staging after the earlier one was loaded.
+    A micro-batch is staged under the date of its latest page and its own
+    number, so that a day keeps all its arrivals.
     """
     check_warehouse(warehouse, tuple(spec.name for spec in STAR_SCHEMA))
 
-    def load_batch(pages: DataFrame, _batch_id: int) -> None:
+    def load_batch(pages: DataFrame, batch_id: int) -> None:
         run_date = pages.agg(F.to_date(F.max("fetched_at"))).first()[0]
         if run_date is None:
             return
-        ingest_feed(spark, pages, answers, staging, warehouse, run_date, on_invalid="null")
+        ingest_feed(spark, pages, answers, staging, warehouse, run_date, on_invalid="null",
+                    arrival=f"stream-{batch_id}")
 
     writer = (stream_feed_pages(spark, landing).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(load_batch))

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playstar.functions import parse_played_at, play_key
+from playstar.functions import hour_of, parse_played_at, play_key
 from playstar.operators.unnest import valid_items
+from playstar.schemas import PLAY_FIELDS
 from playstar.sources.feed import stream_feed_pages
 from playstar.streaming.sinks import read_upserted, upsert
 
@@ -47,7 +48,7 @@ def dedupe_plays_stream(pages: DataFrame) -> DataFrame:
 
 def run_dedupe_plays(spark: SparkSession, landing: str, checkpoint: str, sink: str,
                      available_now: bool = True) -> StreamingQuery:
-    return _start(dedupe_plays_stream(stream_feed_pages(spark, landing)), ["play_id"], checkpoint, sink, available_now)
+    return _start(dedupe_plays_stream(stream_feed_pages(spark, landing, item_fields=PLAY_FIELDS)), ["play_id"], checkpoint, sink, available_now)
 
 
 def plays_per_hour_stream(pages: DataFrame) -> DataFrame:
@@ -59,13 +60,13 @@ def plays_per_hour_stream(pages: DataFrame) -> DataFrame:
     plays = (stream_plays(pages).withColumn("played_at", parse_played_at("played_at"))
              .where(F.col("played_at").isNotNull())
              .dropDuplicates(["play_id"]))
-    return (plays.groupBy(F.date_trunc("hour", "played_at").cast("timestamp_ntz").alias("window_start"))
+    return (plays.groupBy(hour_of("played_at").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("plays")))
 
 
 def run_plays_per_hour(spark: SparkSession, landing: str, checkpoint: str, sink: str,
                        available_now: bool = True) -> StreamingQuery:
-    return _start(plays_per_hour_stream(stream_feed_pages(spark, landing)), ["window_start"],
+    return _start(plays_per_hour_stream(stream_feed_pages(spark, landing, item_fields=PLAY_FIELDS)), ["window_start"],
                   checkpoint, sink, available_now)
 
 
@@ -80,7 +81,7 @@ def first_seen_tracks_stream(pages: DataFrame) -> DataFrame:
 
 def run_first_seen_tracks(spark: SparkSession, landing: str, checkpoint: str, sink: str,
                           available_now: bool = True) -> StreamingQuery:
-    return _start(first_seen_tracks_stream(stream_feed_pages(spark, landing)), ["track_id"],
+    return _start(first_seen_tracks_stream(stream_feed_pages(spark, landing, item_fields=PLAY_FIELDS)), ["track_id"],
                   checkpoint, sink, available_now)
 
 
@@ -89,13 +90,15 @@ def hourly_plays_with_watermark_stream(pages: DataFrame, lateness: str = "3 days
 
     Event time is the play time. Plays older than the watermark (the latest
     play time seen minus ``lateness``) are dropped, and each hour is emitted
-    once, in append mode, when it can no longer change. The watermark needs a
+    once, in append mode, when it can no longer change. A play timed after its
+    page was fetched has a wrong clock: it is left out, as it would close hours
+    that are still filling. The watermark needs a
     zoned timestamp, so the wall-clock time is read in the session zone and
     turned back into wall-clock time on output.
     """
     plays = (stream_plays(pages)
              .withColumn("event_time", parse_played_at("played_at").cast("timestamp"))
-             .where(F.col("event_time").isNotNull())
+             .where(F.col("event_time") <= F.col("fetched_at").cast("timestamp"))
              .withWatermark("event_time", lateness)
              .dropDuplicatesWithinWatermark(["play_id"]))
     counts = plays.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("plays"))
@@ -106,7 +109,7 @@ def hourly_plays_with_watermark_stream(pages: DataFrame, lateness: str = "3 days
 
 def run_hourly_plays_with_watermark(spark: SparkSession, landing: str, checkpoint: str, sink: str,
                                     lateness: str = "3 days", available_now: bool = True) -> StreamingQuery:
-    result = hourly_plays_with_watermark_stream(stream_feed_pages(spark, landing), lateness)
+    result = hourly_plays_with_watermark_stream(stream_feed_pages(spark, landing, item_fields=PLAY_FIELDS), lateness)
     writer = (result.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", sink))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
