@@ -13,9 +13,11 @@ pairs that are not connected yet are formed. No link between groups is lost.
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from playstar.llm.text import RunHasher, as_long, lower_ascii, owners, scrambled, spaces, text_blocks, word_bounds
 from playstar.operators.graph import connected_components
@@ -23,7 +25,7 @@ from playstar.sources.work import saved
 
 COMMON_SHINGLES = 500_000
 _COUNTED = np.uint64((1 << 64) * 3 // 10)
-_PARITY_BITS = 1024
+_WORD_BITS = 64
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, hasher: RunHasher, length: int):
@@ -77,11 +79,15 @@ def _prefixes(length: int, common, numerator: int, denominator: int):
             needed = -(-size * numerator // denominator)
             prefix = np.where(size > 0, size - needed + 1, 0)
             inside = np.arange(len(hashes)) - np.repeat(bounds[:-1], size) < np.repeat(prefix, size)
-            bit = document * _PARITY_BITS + (scrambled(hashes) >> np.uint64(54)).astype(np.int64)
-            parity = np.packbits(np.bincount(bit, minlength=len(ids) * _PARITY_BITS) % 2 == 1).view(np.int64)
+            # One parity bit or more for each shingle, a power of two, so that sets of all lengths are told apart.
+            width = 1 << np.ceil(np.log2(np.maximum(size, _WORD_BITS))).astype(np.int64)
+            ends = np.concatenate([[0], np.cumsum(width)])
+            bit = ends[document] + (scrambled(hashes) >> np.uint64(1)).astype(np.int64) % width[document]
+            parity = np.packbits(np.bincount(bit, minlength=ends[-1]) % 2 == 1).view(np.int64)
             yield pa.record_batch(
-                [ids, pa.array(size), pa.FixedSizeListArray.from_arrays(pa.array(parity), _PARITY_BITS // 64).cast(
-                    pa.list_(pa.int64())), *(as_long(x[bounds[1:]] - x[bounds[:-1]]) for x in sums),
+                [ids, pa.array(size),
+                 pa.ListArray.from_arrays(pa.array((ends // _WORD_BITS).astype(np.int32)), pa.array(parity)),
+                 *(as_long(x[bounds[1:]] - x[bounds[:-1]]) for x in sums),
                  pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(prefix)]).astype(np.int32)),
                                           as_long(ordered[inside]))],
                 ["doc_id", "size", "parity", "sum1", "sum2", "prefix"])
@@ -143,7 +149,13 @@ def similar_documents(documents: DataFrame, length: int = 5, numerator: int = 4,
         for end, side in (("src", "a"), ("dst", "b")):
             pairs = pairs.join(members.select(F.col("doc_id").alias(end), F.col("size").alias(f"size_{side}"),
                                               F.col("parity").alias(f"parity_{side}")), end)
-        differing = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        pairs = pairs.where((F.col("size_a") * denominator >= F.col("size_b") * numerator)
+                            & (F.col("size_b") * denominator >= F.col("size_a") * numerator))
+        short = F.least(F.size("parity_a"), F.size("parity_b"))
+        a, b = F.col("parity_a"), F.col("parity_b")
+        for _ in range(ceil(log2(denominator / numerator))):
+            a, b = _folded(a, short), _folded(b, short)
+        differing = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                                 F.lit(0), lambda total, bits: total + bits)
         return saved(pairs.where(differing * (numerator + denominator)
                                  <= (F.col("size_a") + F.col("size_b")) * (denominator - numerator)).select("src", "dst"))
@@ -182,6 +194,13 @@ def similar_documents(documents: DataFrame, length: int = 5, numerator: int = 4,
                     F.coalesce("component", "leader", "doc_id").alias("component_id")))
 
 
+def _folded(parity: Column, words: Column) -> Column:
+    """Parity bits over half as many buckets, if there are more than ``words`` words of them."""
+    half = (F.size(parity) / 2).cast("int")
+    return F.when(F.size(parity) > words, F.zip_with(
+        F.slice(parity, 1, half), F.slice(parity, half + 1, half), lambda x, y: x.bitwiseXOR(y))).otherwise(parity)
+
+
 def _across(table: DataFrame, key: str, end) -> DataFrame:
     """(a, b): pairs of ``end`` structs that share ``key`` but not their component, which comes first in them.
 
