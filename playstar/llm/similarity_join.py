@@ -160,12 +160,7 @@ def similar_documents(documents: DataFrame, length: int = 5, numerator: int = 4,
         return saved(pairs.where(differing * (numerator + denominator)
                                  <= (F.col("size_a") + F.col("size_b")) * (denominator - numerator)).select("src", "dst"))
 
-    near = Window.partitionBy("shingle").orderBy("size", "doc_id")
-    in_group = Window.partitionBy("group").orderBy("doc_id")
-    likely = close(entries.select(F.lag("doc_id").over(near).alias("src"), F.col("doc_id").alias("dst"))
-                   .where("src is not null").groupBy("src", "dst").count().select("src", "dst")
-                   .unionByName(members.select(F.lag("doc_id").over(in_group).alias("src"), F.col("doc_id").alias("dst"))
-                                .where("src is not null")))
+    likely = close(_neighbours(entries, "shingle").unionByName(_neighbours(members, "group")).distinct())
     sets = None
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -201,6 +196,19 @@ def _folded(parity: Column, words: Column) -> Column:
         F.slice(parity, 1, half), F.slice(parity, half + 1, half), lambda x, y: x.bitwiseXOR(y))).otherwise(parity)
 
 
+def _neighbours(table: DataFrame, key: str) -> DataFrame:
+    """(src, dst): each document with the one before it under ``key``, by size and in two random orders.
+
+    The orders are the same under all keys, so near copies, which share many,
+    make few pairs; three orders connect a group even if many of its pairs fail.
+    """
+    orders = [F.struct("size", "doc_id"), F.xxhash64("doc_id"), F.xxhash64("doc_id", F.lit(1))]
+    before = F.array(*(F.lag("doc_id").over(Window.partitionBy(key).orderBy(order)) for order in orders))
+    return (table.select("doc_id", before.alias("before")).select("doc_id", F.explode("before").alias("other"))
+            .where("other is not null")
+            .select(F.least("other", "doc_id").alias("src"), F.greatest("other", "doc_id").alias("dst")))
+
+
 def _across(table: DataFrame, key: str, end) -> DataFrame:
     """(a, b): pairs of ``end`` structs that share ``key`` but not their component, which comes first in them.
 
