@@ -141,8 +141,10 @@ def similar_documents(documents: DataFrame, length: int = 5, numerator: int = 4,
     groups = members.groupBy("group").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     # A shingle that only one group begins with can't make a pair; without those the table is small.
     entries = (described.join(groups, "doc_id").select("doc_id", "size", F.posexplode("prefix").alias("at", "shingle"))
-               .withColumn("groups", F.count("*").over(Window.partitionBy("shingle"))).where("groups > 1").drop("groups"))
-    entries = saved(entries.join(members.select("doc_id", "group"), "doc_id"))
+               .withColumn("groups", F.count("*").over(Window.partitionBy("shingle"))).where("groups > 1"))
+    # The text that others were copied from shares more of its shingles than any copy does.
+    shared = F.sum("groups").over(Window.partitionBy("doc_id")) / F.col("size")
+    entries = saved(entries.join(members.select("doc_id", "group"), "doc_id").withColumn("shared", shared).drop("groups"))
 
     def close(pairs: DataFrame) -> DataFrame:
         """Pairs that may be similar: sets differ in at least as many shingles as their parity bits do."""
@@ -160,7 +162,8 @@ def similar_documents(documents: DataFrame, length: int = 5, numerator: int = 4,
         return saved(pairs.where(differing * (numerator + denominator)
                                  <= (F.col("size_a") + F.col("size_b")) * (denominator - numerator)).select("src", "dst"))
 
-    likely = close(_neighbours(entries, "shingle").unionByName(_neighbours(members, "group")).distinct())
+    likely = close(_neighbours(entries, "shingle").unionByName(
+        _neighbours(members.withColumn("shared", F.lit(0)), "group")).distinct())
     sets = None
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -197,15 +200,18 @@ def _folded(parity: Column, words: Column) -> Column:
 
 
 def _neighbours(table: DataFrame, key: str) -> DataFrame:
-    """(src, dst): each document with the one before it under ``key``, by size and in two random orders.
+    """(src, dst): each document with the likely original under ``key`` and with those before it in three orders.
 
-    The orders are the same under all keys, so near copies, which share many,
-    make few pairs; three orders connect a group even if many of its pairs fail.
+    The orders, by size and two random ones, are the same under all keys, so
+    near copies, which share many, make few pairs. The original, the document
+    that shares most with others, connects copies that differ too much from
+    each other.
     """
     orders = [F.struct("size", "doc_id"), F.xxhash64("doc_id"), F.xxhash64("doc_id", F.lit(1))]
-    before = F.array(*(F.lag("doc_id").over(Window.partitionBy(key).orderBy(order)) for order in orders))
+    original = F.first("doc_id").over(Window.partitionBy(key).orderBy(F.desc("shared"), "doc_id"))
+    before = F.array(original, *(F.lag("doc_id").over(Window.partitionBy(key).orderBy(order)) for order in orders))
     return (table.select("doc_id", before.alias("before")).select("doc_id", F.explode("before").alias("other"))
-            .where("other is not null")
+            .where("other != doc_id")
             .select(F.least("other", "doc_id").alias("src"), F.greatest("other", "doc_id").alias("dst")))
 
 
@@ -227,7 +233,7 @@ def _across(table: DataFrame, key: str, end) -> DataFrame:
 def _unconnected(entries: DataFrame, members: DataFrame, parts: DataFrame, numerator: int, denominator: int) -> DataFrame:
     """(src, dst): all candidate pairs of documents that no links connect yet."""
     placed = members.select("group", "doc_id").join(parts.withColumnRenamed("node", "doc_id"), "doc_id")
-    ends = entries.drop("doc_id").join(placed.select("group", "component").distinct(), "group")
+    ends = entries.drop("doc_id", "shared").join(placed.select("group", "component").distinct(), "group")
     pairs = _across(ends, "shingle", F.struct("component", "group", "size", "at"))
     # What follows the last shared shingle bounds the overlap that two groups can still reach.
     pairs = (pairs.where((denominator * F.col("a.size") >= numerator * F.col("b.size"))
