@@ -8,7 +8,8 @@ their whole sets.
 
 Groups of thousands of near copies would make millions of pairs. So each
 document is first verified against a few likely neighbours; after that, only
-pairs that are not connected yet are formed. No link between groups is lost.
+pairs that are not connected yet are formed, and only if small sketches of both
+sets allow enough similarity. No link that joins two groups is lost.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from playstar.sources.work import saved
 COMMON_SHINGLES = 500_000
 _COUNTED = np.uint64((1 << 64) * 3 // 10)
 _WORD_BITS = 64
+_SKETCH_WORDS = 8
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, hasher: RunHasher, length: int):
@@ -80,7 +82,7 @@ def _prefixes(length: int, common, numerator: int, denominator: int):
             prefix = np.where(size > 0, size - needed + 1, 0)
             inside = np.arange(len(hashes)) - np.repeat(bounds[:-1], size) < np.repeat(prefix, size)
             # One parity bit or more for each shingle, a power of two, so that sets of all lengths are told apart.
-            width = 1 << np.ceil(np.log2(np.maximum(size, _WORD_BITS))).astype(np.int64)
+            width = 1 << np.ceil(np.log2(np.maximum(size, _SKETCH_WORDS * _WORD_BITS))).astype(np.int64)
             ends = np.concatenate([[0], np.cumsum(width)])
             bit = ends[document] + (scrambled(hashes) >> np.uint64(1)).astype(np.int64) % width[document]
             parity = np.packbits(np.bincount(bit, minlength=ends[-1]) % 2 == 1).view(np.int64)
@@ -215,31 +217,45 @@ def _neighbours(table: DataFrame, key: str) -> DataFrame:
             .select(F.least("other", "doc_id").alias("src"), F.greatest("other", "doc_id").alias("dst")))
 
 
-def _across(table: DataFrame, key: str, end) -> DataFrame:
+def _sketch(parity: str) -> Column:
+    """Parity bits over a fixed number of buckets, small enough to travel with every shingle."""
+    return F.transform(F.sequence(F.lit(0), F.lit(_SKETCH_WORDS - 1)), lambda word: F.aggregate(
+        F.filter(parity, lambda _, place: place % _SKETCH_WORDS == word), F.lit(0).cast("long"),
+        lambda total, bits: total.bitwiseXOR(bits)))
+
+
+def _across(table: DataFrame, key: str, end: Column, numerator: int, denominator: int) -> DataFrame:
     """(a, b): pairs of ``end`` structs that share ``key`` but not their component, which comes first in them.
 
     Under each key, rows outside its most frequent component meet all others,
-    so a large connected group costs no pairs.
+    so a large connected group costs no pairs. Pairs whose sizes or sketches
+    rule out enough similarity are never made; a null sketch rules out nothing.
     """
     split = (table.groupBy(key).agg(F.mode("component").alias("main"), F.min("component").alias("low"),
                                     F.max("component").alias("high")).where("low < high").select(key, "main"))
-    table = table.join(split, key).select(key, "component", "main", end.alias("end"))
+    table = table.join(split, key).select(key, "component", "main", "size", "sketch", end.alias("end"))
     left, right = table.where("component != main").alias("a"), table.alias("b")
-    pairs = left.join(right, (F.col(f"a.{key}") == F.col(f"b.{key}")) & (
-        (F.col("b.component") == F.col("b.main")) | (F.col("a.component") < F.col("b.component"))))
+    differing = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(_SKETCH_WORDS))
+    pairs = left.join(right, (F.col(f"a.{key}") == F.col(f"b.{key}"))
+                      & ((F.col("b.component") == F.col("b.main")) | (F.col("a.component") < F.col("b.component")))
+                      & (denominator * F.col("a.size") >= numerator * F.col("b.size"))
+                      & (denominator * F.col("b.size") >= numerator * F.col("a.size"))
+                      & (F.coalesce(differing, F.lit(0)) * (numerator + denominator)
+                         <= (F.col("a.size") + F.col("b.size")) * (denominator - numerator)))
     return pairs.select(F.least("a.end", "b.end").alias("a"), F.greatest("a.end", "b.end").alias("b"))
 
 
 def _unconnected(entries: DataFrame, members: DataFrame, parts: DataFrame, numerator: int, denominator: int) -> DataFrame:
     """(src, dst): all candidate pairs of documents that no links connect yet."""
     placed = members.select("group", "doc_id").join(parts.withColumnRenamed("node", "doc_id"), "doc_id")
-    ends = entries.drop("doc_id", "shared").join(placed.select("group", "component").distinct(), "group")
-    pairs = _across(ends, "shingle", F.struct("component", "group", "size", "at"))
+    sketched = members.select("doc_id", "size", _sketch("parity").alias("sketch")).join(placed, "doc_id")
+    # Only a group's single member can speak for it.
+    alone = sketched.groupBy("group", "component").agg(F.when(F.count("*") == 1, F.first("sketch")).alias("sketch"))
+    ends = entries.drop("doc_id", "shared").join(alone, "group")
+    pairs = _across(ends, "shingle", F.struct("component", "group", "size", "at"), numerator, denominator)
     # What follows the last shared shingle bounds the overlap that two groups can still reach.
-    pairs = (pairs.where((denominator * F.col("a.size") >= numerator * F.col("b.size"))
-                         & (denominator * F.col("b.size") >= numerator * F.col("a.size")))
-             .groupBy(*(F.col(f"{side}.{name}").alias(f"{name}_{side}") for side in "ab"
-                        for name in ("component", "group", "size")))
+    pairs = (pairs.groupBy(*(F.col(f"{side}.{name}").alias(f"{name}_{side}") for side in "ab"
+                             for name in ("component", "group", "size")))
              .agg(F.count("*").alias("common"),
                   F.min(F.least(F.expr("a.size - a.at"), F.expr("b.size - b.at"))).alias("rest"))
              .where((F.col("common") + F.col("rest") - 1) * (numerator + denominator)
@@ -247,7 +263,7 @@ def _unconnected(entries: DataFrame, members: DataFrame, parts: DataFrame, numer
     for side in "ab":
         pairs = pairs.join(placed.toDF(*(f"{name}_{side}" for name in placed.columns)),
                            [f"group_{side}", f"component_{side}"])
-    inside = _across(placed, "group", F.struct("component", "doc_id"))
+    inside = _across(sketched, "group", F.struct("component", "doc_id"), numerator, denominator)
     return (pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
             .unionByName(inside.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")))
             .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct())
