@@ -108,6 +108,26 @@ def test_repeated_line_blocks_keep_their_first_place(spark):
     assert chunks.where(F.array_join(F.transform("chunks", lambda c: c["content"]), "\n") != F.col("text")).isEmpty()
 
 
+def test_repeated_lines_go_to_the_edges_of_their_blocks(spark):
+    # Made-up lines: a shared block of three, whole copies, blank lines, a text that repeats itself, and random texts.
+    rng = random.Random(8)
+    rows = {0: "a\nx1\nx2\nx3\nb", 1: "c\nx1\nx2\nx3\nd", 2: "a\nx1\nx2\nx3\nb", 3: "x2", 4: "p\n\n \n\nq", 5: "p\n\n \n\nq",
+            6: "r\nr\nr\nr\nr", 7: "s\nr\nr\nr"}
+    expected = {0: (rows[0], 0), 1: ("c\nd", 3), 2: ("", 5), 3: ("x2", 0), 4: (rows[4], 0), 5: ("", 5), 6: ("r\nr", 3), 7: ("s", 3)}
+    seen = {}
+    for i in range(10, 80):
+        lines = [f"line {rng.randrange(40)}" for _ in range(rng.randrange(1, 12))]
+        gone = set()
+        for k, pair in enumerate(itertools.pairwise(lines)):
+            if seen.setdefault(pair, (i, k)) not in ((i, k), (i, k - 1)):
+                gone |= {k, k + 1}
+        rows[i] = "\n".join(lines)
+        expected[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
+    table = spark.createDataFrame([(i, t, "x") for i, t in rows.items()], SCHEMA).repartition(3)
+    got = {r.doc_id: (r.text, r.n_removed_lines) for r in line_chunks.remove_repeated_chunks(table).collect()}
+    assert got == expected
+
+
 def test_benchmark_passages_are_found_and_cut(spark, documents):
     passage = [f"T{i}" for i in range(12)]
     table = spark.createDataFrame([(1, "Start " + ", ".join(passage) + " end", "x"), (2, "t1 t2 t3", "x"), (3, None, "x"),
