@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from playstar.llm import decontamination, line_chunks, packing, repeats, similarity_join, substrings
 
 WORDS = [f"w{i}" for i in range(300)]
@@ -128,6 +129,16 @@ def test_repeated_lines_go_to_the_edges_of_their_blocks(spark):
     assert got == expected
 
 
+def test_exact_copies_leave_nothing_in_the_corpus(spark):
+    rng = random.Random(6)
+    originals = ["\n".join(" ".join(rng.choice(WORDS) for _ in range(12)) for _ in range(n)) for n in range(1, 11)]
+    table = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(originals * 3)], "doc_id long, text string, n_chars long")
+    left = table
+    for stage in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.keep_one_of_near_copies):
+        left = stage(spark, left, "")
+    assert {r.doc_id: r.text for r in left.collect()} == dict(enumerate(originals))
+
+
 def test_benchmark_passages_are_found_and_cut(spark, documents):
     passage = [f"T{i}" for i in range(12)]
     table = spark.createDataFrame([(1, "Start " + ", ".join(passage) + " end", "x"), (2, "t1 t2 t3", "x"), (3, None, "x"),
