@@ -81,8 +81,9 @@ def _strings(length: int, data: np.ndarray, offsets: np.ndarray, hasher: RunHash
 
 
 def _span_batch(ids: pa.Array, starts: pa.Array, offsets: np.ndarray, stretch: np.ndarray, place: np.ndarray, length: int):
-    """(row, start, end) of the repeated strings of each stretch; they overlap, so together they cover one span."""
-    head = np.flatnonzero(np.concatenate([[True], stretch[1:] != stretch[:-1]])[:len(stretch)])
+    """(row, start, end) of the spans that the repeated strings of each stretch cover; unique text may lie between them."""
+    apart = (stretch[1:] != stretch[:-1]) | (np.diff(place) > length)
+    head = np.flatnonzero(np.concatenate([[True], apart])[:len(stretch)])
     tail = np.append(head[1:], len(stretch))[:len(head)] - 1
     stretch = stretch[head]
     shift = starts.to_numpy()[stretch] - offsets[stretch]

@@ -61,6 +61,23 @@ def test_strings_found_elsewhere_are_removed(documents, texts):
             assert (got[i].n_removed, got[i].n_spans) == (sum(gone), len(re.findall(b"\1+", bytes(gone))))
 
 
+def test_unique_text_between_repeated_strings_stays(spark):
+    # A made-up thread with a fixed line between its posts, and a copy in which one post was edited.
+    rng = random.Random(4)
+    fixed = "-- posted from the members' area, please read the rules before you answer to anyone here --"
+    posts = [" ".join(rng.choice(WORDS) for _ in range(8)) for _ in range(60)]
+    edited = [*posts[:30], "EDITED" + posts[30][6:], *posts[31:]]
+    data = {i: f"\n{fixed}\n".join(x).encode() for i, x in enumerate((posts, edited))}
+    seen = Counter(b[k:k + 200] for b in data.values() for k in range(len(b) - 199))
+    table = spark.createDataFrame([(i, b.decode(), "x") for i, b in data.items()], SCHEMA)
+    for limit in (20_000, 1):
+        for r in repeats.remove_repeated_strings(table, group_stretches=limit).collect():
+            b = data[r.doc_id]
+            gone = {k + j for k in range(len(b) - 199) if seen[b[k:k + 200]] > 1 for j in range(200)}
+            assert bytes(r.kept) == bytes(x for k, x in enumerate(b) if k not in gone)
+            assert (r.n_removed, r.n_spans) == (len(gone), 2)
+
+
 def test_passages_of_earlier_documents_are_removed(documents, texts):
     first: dict[tuple, int] = {}
     split = {i: words(t) for i, t in texts.items()}
