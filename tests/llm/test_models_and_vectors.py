@@ -73,6 +73,18 @@ def test_vectors_link_by_exact_cosine(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _ in odd)
 
 
+def test_links_in_a_crowd_of_almost_linked_vectors_are_found(spark):
+    rng = np.random.default_rng(7)
+    centre = rng.standard_normal(64)
+    crowd = centre / np.linalg.norm(centre) + np.sqrt(0.1 / 64) * rng.standard_normal((3000, 64))
+    unit = np.concatenate([crowd, rng.standard_normal((3000, 64))])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(unit)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in embeddings.linked_vectors(table).collect()}
+    expected = (unit @ unit.T >= embeddings.COSINE).sum(axis=1) - 1
+    assert [got[i] for i in range(len(unit))] == expected.tolist()
+
+
 def test_captures_follow_the_lists_of_their_day(spark):
     def day(d):
         return dt.datetime(2026, 1, d)
