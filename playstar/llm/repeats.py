@@ -1,4 +1,4 @@
-"""Remove long byte strings that occur anywhere else, by distributed prefix doubling.
+"""Remove long byte strings that occur anywhere else, by prefix doubling within groups.
 
 Suffixes are ranked by growing prefixes. The first rank is that of a short
 prefix, and one suffix in every stretch of a string's length stands for its
