@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -44,19 +46,25 @@ def fetch_features(ids: DataFrame, answers: DataFrame) -> DataFrame:
             .select("id", *SERVICE_FIELDS))
 
 
+# A feature service: takes distinct ids (column ``id``), gives one row of FEATURE_SCHEMA for each that it could ask for.
+FeatureService = Callable[[DataFrame], DataFrame]
 BatchFetcher = Callable[[list[str]], pd.DataFrame]
 
 
-def lookup_features(ids: DataFrame, fetch_batch: BatchFetcher, partitions: int,
-                    batch_size: int = 100) -> DataFrame:
-    """Ask a feature service once per distinct id, in batches, on the executors.
+def answers_as_service(answers: DataFrame) -> FeatureService:
+    """A service that gives the latest of the answers in a table."""
+    return lambda ids: fetch_features(ids, answers)
+
+
+def batched_service(fetch_batch: BatchFetcher, batch_size: int = 100) -> FeatureService:
+    """A service that is asked from the executors, for about ``batch_size`` ids at a time and never for more.
 
     ``fetch_batch`` takes a list of ids and returns a pandas frame with the
-    columns of :data:`FEATURE_SCHEMA` (missing ids may be absent). The partition
-    count caps the number of concurrent clients. Task retries would ask again,
-    so callers materialise the result once (checkpoint or write) before reuse.
+    columns of :data:`FEATURE_SCHEMA`; unknown ids may be absent from it. When it
+    raises, its ids get no row and the error is logged, so that the answers of other
+    requests aren't lost with the job. Almost every task makes one request; at most
+    as many run at once as the session has cores.
     """
-    distinct_ids = ids.where(F.col("id").isNotNull()).select("id").distinct()
     columns = [f.name for f in FEATURE_SCHEMA.fields]
     integers = [f.name for f in FEATURE_SCHEMA.fields if f.dataType.simpleString() == "bigint"]
 
@@ -65,9 +73,18 @@ def lookup_features(ids: DataFrame, fetch_batch: BatchFetcher, partitions: int,
             values = pdf["id"].tolist()
             for start in range(0, len(values), batch_size):
                 chunk = values[start:start + batch_size]
-                answer = fetch_batch(chunk)
+                try:
+                    answer = fetch_batch(chunk)
+                except Exception:
+                    logging.exception("no answer for %d ids", len(chunk))
+                    continue
                 found = pd.DataFrame({"id": chunk}).merge(answer, on="id", how="left").reindex(columns=columns)
                 # Unanswered ids leave NaN in integer fields; keep them as nullable integers.
                 yield found.astype({c: "Int64" for c in integers})
 
-    return distinct_ids.repartition(partitions, "id").mapInPandas(fetch_partition, FEATURE_SCHEMA)
+    def ask(ids: DataFrame) -> DataFrame:
+        # Hashing spreads ids unevenly; aiming at 70% of a batch keeps nearly all tasks within one request.
+        requests = math.ceil(ids.count() / (0.7 * batch_size)) or 1
+        return ids.select("id").repartition(requests, "id").mapInPandas(fetch_partition, FEATURE_SCHEMA)
+
+    return ask

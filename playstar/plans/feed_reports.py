@@ -91,13 +91,13 @@ def validate_feed_items(spark: SparkSession, folder: str) -> DataFrame:
     return compute_validate_feed_items(feed(spark, folder, "played_at", "track.album.release_date"))
 
 
-_REASON_SQL = f"""CASE WHEN it.track IS NULL THEN 'no_track'
+REASON_SQL = f"""CASE WHEN it.track IS NULL THEN 'no_track'
   WHEN it.track.album IS NULL THEN 'no_album'
   WHEN ({parsed_time_sql('it.played_at')}) IS NULL THEN 'bad_played_at'
   WHEN ({completed_date_sql('it.track.album.release_date')}) IS NULL THEN 'bad_release_date' END"""
 
 VALIDATE_FEED_ITEMS_SQL = f"""
-WITH {ITEMS_SQL}, r AS (SELECT page_id, CAST(item_index AS INTEGER) AS item_index, {_REASON_SQL} AS reason,
+WITH {ITEMS_SQL}, r AS (SELECT page_id, CAST(item_index AS INTEGER) AS item_index, {REASON_SQL} AS reason,
   it.played_at AS played_at FROM items)
 SELECT * FROM r WHERE reason IS NOT NULL
 """
@@ -117,7 +117,7 @@ def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 FEED_QUALITY_REPORT_SQL = f"""
 WITH {ITEMS_SQL}
-SELECT coalesce({_REASON_SQL}, 'ok') AS outcome, count(*) AS items, count(DISTINCT page_id) AS pages FROM items GROUP BY 1
+SELECT coalesce({REASON_SQL}, 'ok') AS outcome, count(*) AS items, count(DISTINCT page_id) AS pages FROM items GROUP BY 1
 """
 
 

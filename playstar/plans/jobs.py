@@ -13,18 +13,20 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql import types as T
 
 from playstar.functions import has_album_artist
 from playstar.operators import extract
-from playstar.operators.features import latest_features
-from playstar.operators.incremental import absent_keys, check_columns, conform, pick_one_per_key
+from playstar.operators.features import attach_features, latest_features
+from playstar.operators.incremental import absent_keys, check_columns, conform, known_keys, pick_one_per_key
 from playstar.operators.unnest import is_valid_item, item_rejection, unnest_items
 from playstar.plans.loading import ON_INVALID, load_table, to_warehouse_rows
-from playstar.schemas import FEATURE_COLUMNS, SPECS, STAR_SCHEMA, TRACKS, TableSpec
-from playstar.session import checkpoint_root
+from playstar.schemas import FEATURE_COLUMNS, PLAYS, SPECS, STAR_SCHEMA, TRACKS, TableSpec
+from playstar.sources import fs
+from playstar.sources.answers import AnswerStore
 from playstar.sources.staging import StagingArea
+from playstar.sources.versions import VersionedTable
 from playstar.sources.warehouse import MissingTable, Warehouse
+from playstar.sources.work import saved
 
 
 LOG = logging.getLogger(__name__)
@@ -122,11 +124,18 @@ def plan_history(spec: TableSpec, staged: DataFrame, stored: DataFrame) -> DataF
     Replaying dates in order inserts a key once, on the earliest date it
     appears unstored, using that day's first row in the loader's order. That is
     the first row by (run_date, loader order), so the whole replay is one
-    plan; keys already stored are dropped with the same anti join as a load.
+    plan; keys already stored are dropped as in a load.
     """
     batch = conform(staged, spec.staged, f"staged batch for {spec.name}", required=("run_date",))
-    picked = pick_one_per_key(batch, spec.key, ["run_date", *spec.order_columns])
-    return absent_keys(picked, stored, spec.key, spec.null_safe_key)
+    picked = saved(pick_one_per_key(batch, spec.key, ["run_date", *spec.order_columns]))
+    return absent_keys(picked, known_keys(picked, stored, spec.key, spec.null_safe_key), spec.key, spec.null_safe_key)
+
+
+def _load_days(staged: dict[str, DataFrame], warehouse: Warehouse, run_dates: list[dt.date]) -> dict[tuple, int]:
+    """Append what each of the days adds, oldest first, dimensions before plays; rows by (run_date, table)."""
+    return warehouse.append_by_day({
+        spec.name: to_warehouse_rows(spec, plan_history(spec, staged[spec.staged_name], warehouse.read(spec.name)), ("run_date",))
+        for spec in STAR_SCHEMA}, run_dates)
 
 
 def load_staged_history(spark: SparkSession, staged: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
@@ -135,27 +144,120 @@ def load_staged_history(spark: SparkSession, staged: dict[str, DataFrame], wareh
     Invalid dates and times are stored as NULL. Returns one row per
     (run_date, table_name) with the rows appended for that day (zero allowed).
     """
-    checkpoint_root(spark)
     check_warehouse(warehouse, tuple(spec.name for spec in STAR_SCHEMA))
-    deltas = {}
-    for spec in STAR_SCHEMA:
-        planned = plan_history(spec, staged[spec.staged_name], warehouse.read(spec.name))
-        deltas[spec.name] = planned.checkpoint(eager=True)
-    counts = {}
-    for spec in STAR_SCHEMA:
-        for row in deltas[spec.name].groupBy("run_date").count().collect():
-            counts[(row["run_date"], spec.name)] = row["count"]
     run_dates = sorted({row["run_date"] for spec in STAR_SCHEMA
                         for row in staged[spec.staged_name].select("run_date").distinct().collect()})
-    for run_date in run_dates:
-        for spec in STAR_SCHEMA:
-            if counts.get((run_date, spec.name)):
-                day = deltas[spec.name].where(F.col("run_date") == F.lit(run_date))
-                warehouse.append(spec, to_warehouse_rows(spec, day))
+    counts = _load_days(staged, warehouse, run_dates)
     rows = [(d, spec.name, counts.get((d, spec.name), 0)) for d in run_dates for spec in STAR_SCHEMA]
     return spark.createDataFrame(rows, "run_date date, table_name string, inserted_rows bigint")
 
 
+def _dated_items(pages: DataFrame) -> tuple[DataFrame, list[dt.date]]:
+    """The items of pages with the calendar date of their fetch as ``run_date``, and all those dates in order."""
+    items = unnest_items(pages, keep=("page_id", "fetched_at")).withColumn("run_date", F.to_date("fetched_at"))
+    return items, sorted(row[0] for row in pages.select(F.to_date("fetched_at")).distinct().collect())
+
+
+def _stage_days(items: DataFrame, answers: DataFrame, staging: StagingArea, run_dates: list[dt.date]) -> dict[str, DataFrame]:
+    """Stage the four tables for all dates of the items; returns the staged rows of these dates."""
+    keep = ("run_date",)
+    for name, rows in (("staged_albums", extract.extract_albums(items, keep)),
+                       ("staged_artists", extract.extract_artists(items, keep)),
+                       ("staged_tracks", extract.extract_tracks(items, answers, keep)),
+                       ("staged_plays", extract.extract_plays(items, keep))):
+        staging.stage_days(name, rows, run_dates)
+    return {spec.staged_name: staging.read(spec.staged_name, schema=spec.staged).where(F.col("run_date").isin(run_dates))
+            for spec in STAR_SCHEMA}
+
+
+def ingest_feed_daily(spark: SparkSession, pages: DataFrame, answers: AnswerStore, staging: StagingArea,
+                      warehouse: Warehouse) -> DataFrame:
+    """Ingest landed pages day by day, by the date of their fetch, and ask the feature service for their tracks.
+
+    Gives what one ingest per day would, oldest first, but works through a backlog
+    of days in one pass: a key, and a question to the service, belongs to the first
+    day that has it. Items without track or album are left out; dates and times
+    that can't be converted are stored as NULL. The answers are kept before they
+    are used, days take effect in order, and a rerun asks for and inserts nothing.
+
+    Returns one row per day: run_date, staged_items, asked_tracks, answered_tracks
+    (with any stored feature), and inserted_albums, _artists, _tracks and _plays.
+    """
+    check_warehouse(warehouse, tuple(spec.name for spec in STAR_SCHEMA))
+    items, run_dates = _dated_items(pages)
+    valid = items.where(is_valid_item()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first_days = saved(valid.where("track.id is not null").groupBy(F.col("track.id").alias("id"))
+                           .agg(F.min("run_date").alias("run_date")))
+        asked = answers.ask(first_days)
+        known = answers.read()
+        staged = _stage_days(valid, known, staging, run_dates)
+        items_by_day = dict(valid.groupBy("run_date").count().collect())
+    finally:
+        valid.unpersist()
+    answered = F.count(F.when(_any_feature(), 1))
+    asked_by_day = {row["run_date"]: row for row in
+                    first_days.join(asked, "id", "left_semi").join(latest_features(known), "id", "left")
+                    .groupBy("run_date").agg(F.count("*").alias("asked"), answered.alias("answered")).collect()}
+    counts = _load_days(staged, warehouse, run_dates)
+    rows = []
+    for day in run_dates:
+        asked_then = asked_by_day.get(day)
+        rows.append((day, items_by_day.get(day, 0), *((asked_then["asked"], asked_then["answered"]) if asked_then else (0, 0)),
+                     *(counts.get((day, spec.name), 0) for spec in STAR_SCHEMA)))
+    return spark.createDataFrame(rows, "run_date date, staged_items bigint, asked_tracks bigint, answered_tracks bigint, "
+                                       "inserted_albums bigint, inserted_artists bigint, inserted_tracks bigint, inserted_plays bigint")
+
+
+def ingest_with_quarantine(spark: SparkSession, pages: DataFrame, answers: AnswerStore, staging: StagingArea,
+                           warehouse: Warehouse, quarantine: VersionedTable) -> DataFrame:
+    """Ingest only items that pass every check, keep the others whole, and account for each item.
+
+    An item that fails a check of ``item_rejection`` goes to the quarantine table,
+    once however often the job runs, with its page, position and reason. Of the
+    others, one whose play was stored before the run is a stored item, the first of
+    a new play (by fetch, page and position) is inserted, and the rest repeat it.
+
+    Returns one row per landing date: landed_date, landed_items and the items of
+    each fate, which add up to it: quarantined_items, stored_items, inserted_plays
+    and repeated_items.
+    """
+    check_warehouse(warehouse, tuple(spec.name for spec in STAR_SCHEMA))
+    items, run_dates = _dated_items(pages)
+    items = items.withColumn("reason", item_rejection()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejected = items.where("reason is not null").drop("run_date")
+        if quarantine.exists():
+            rejected = rejected.join(quarantine.read().select("page_id", "item_index"), ["page_id", "item_index"], "left_anti")
+        quarantine.append(rejected)
+        passing = items.where("reason is null")
+        answers.ask(passing.select(F.col("track.id").alias("id")))
+        staged = _stage_days(passing, answers.read(), staging, run_dates)
+        landed = {row["run_date"]: row for row in items.groupBy("run_date").agg(
+            F.count("*").alias("items"), F.count("reason").alias("quarantined")).collect()}
+        # One row per play: its first item, and how many items each day has.
+        plays = extract.extract_plays(passing, ("run_date", "fetched_at", "page_id", "item_index"))
+        firsts = saved(plays.groupBy("play_id").agg(F.min_by(
+            F.struct("track_id", "album_id", "artist_id", "played_at", "run_date"),
+            F.struct("fetched_at", "page_id", "item_index")).alias("first")).select("play_id", "first.*"))
+        by_day = saved(plays.groupBy("play_id", "run_date").count())
+    finally:
+        items.unpersist()
+    stored = known_keys(firsts, warehouse.read(PLAYS.name), "play_id", null_safe=False).withColumn("stored", F.lit(True))
+    fates = {row["run_date"]: row for row in by_day.join(stored, "play_id", "left").groupBy("run_date").agg(
+        F.sum("count").alias("passing"), F.coalesce(F.sum(F.when(F.col("stored"), F.col("count"))), F.lit(0)).alias("stored")).collect()}
+    counts = _load_days(staged | {PLAYS.staged_name: firsts}, warehouse, run_dates)
+    rows = []
+    for day in run_dates:
+        landed_then, fate = landed.get(day), fates.get(day)
+        passed, known = (fate["passing"], fate["stored"]) if fate else (0, 0)
+        inserted = counts.get((day, PLAYS.name), 0)
+        rows.append((day, *((landed_then["items"], landed_then["quarantined"]) if landed_then else (0, 0)),
+                     known, inserted, passed - known - inserted))
+    return spark.createDataFrame(rows, "landed_date date, landed_items bigint, quarantined_items bigint, stored_items bigint, "
+                                       "inserted_plays bigint, repeated_items bigint")
+
+
 @dataclass
 class BackfillReport:
     rows: int
@@ -163,47 +265,33 @@ class BackfillReport:
     copy: DataFrame
 
 
-def refreshed_tracks(tracks: DataFrame, answers: DataFrame) -> DataFrame:
-    """Stored tracks with the ten features of the service's latest answer.
-
-    Accepts the four-column or the fourteen-column track layout. The answer
-    wins even when NULL; answers are unique per id, so the row count is kept.
-    """
-    base = tracks.select("track_id", "name", "popularity", "track_type")
-    latest = latest_features(answers).select(F.col("id").alias("_id"), *FEATURE_COLUMNS)
-    return (base.join(latest, base["track_id"] == latest["_id"], "left")
-            .select(*TRACKS.columns))
+def _any_feature() -> F.Column:
+    return F.coalesce(*(F.col(c).cast("double") for c in FEATURE_COLUMNS)).isNotNull()
 
 
 def backfill_track_features(spark: SparkSession, source: Warehouse, target: Warehouse,
-                            answers: DataFrame) -> BackfillReport:
+                            answers: AnswerStore) -> BackfillReport:
     """Write a refreshed copy of ``dim_tracks`` into ``target``; the source is never written.
 
-    Refuses a target that is the source. Reports how many tracks that had any
-    feature lose all of them (the service no longer knows them).
+    Accepts the four-column or the fourteen-column track layout. Asks the service
+    once for every stored track; a retry with the same store goes on where the first
+    run stopped, and a new store refreshes all features again. The answer wins even
+    when NULL. Refuses a target that is the source. Reports how many tracks that had
+    any feature lose all of them (the service no longer knows them).
     """
-    source_path = source.path(TRACKS.name)
-    tracks = spark.read.parquet(source_path)
-    narrow = T.StructType(TRACKS.stored.fields[:4])
-    if set(tracks.columns) != set(narrow.fieldNames()):
+    source_path, target_path = (fs.qualified(spark, w.table(TRACKS.name).path) for w in (source, target))
+    if source_path == target_path:
+        raise ValueError(f"refusing to write the refreshed copy over its source {source_path}")
+    tracks = source.read(TRACKS.name, check=False)
+    wide = set(tracks.columns) != {"track_id", "name", "popularity", "track_type"}
+    if wide:
         check_columns(tracks, TRACKS.stored, f"{source.namespace}.{TRACKS.name}")
-    copy = refreshed_tracks(tracks, answers)
-    if set(tracks.columns) == set(TRACKS.columns):
-        had = F.lit(False)
-        for c in FEATURE_COLUMNS:
-            had = had | tracks[c].isNotNull()
-        latest = latest_features(answers).select(F.col("id").alias("_id"),
-                                                 F.lit(True).alias("_answered"), *FEATURE_COLUMNS)
-        lost_cond = F.lit(True)
-        for c in FEATURE_COLUMNS:
-            lost_cond = lost_cond & latest[c].isNull()
-        flagged = (tracks.select("track_id", had.alias("_had"))
-                   .join(latest, F.col("track_id") == latest["_id"], "left")
-                   .where(F.col("_had") & lost_cond))
-        lost = flagged.count()
-    else:
-        lost = 0
-    target.replace(TRACKS, copy, source=source_path)
+    answers.ask(tracks.select(F.col("track_id").alias("id")))
+    had = _any_feature() if wide else F.lit(False)
+    marked = tracks.select("track_id", "name", "popularity", "track_type", had.alias("had_features"))
+    copy = saved(attach_features(marked, answers.read()))
+    lost = copy.where(F.col("had_features") & ~_any_feature()).count()
+    target.replace(TRACKS, copy.drop("had_features"))
     written = target.read(TRACKS.name)
     return BackfillReport(written.count(), lost, written)
 

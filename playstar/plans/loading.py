@@ -39,13 +39,13 @@ def batch_of(spec: TableSpec, staged: DataFrame) -> DataFrame:
     return conform(staged, spec.staged, f"staged batch for {spec.name}", keep=("run_date",)).drop("run_date")
 
 
-def to_warehouse_rows(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """The final projection: completes album dates and parses play times."""
+def to_warehouse_rows(spec: TableSpec, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The final projection: completes album dates and parses play times; ``keep`` columns follow unchanged."""
     if spec is ALBUMS:
         rows = rows.withColumn("release_date", complete_release_date("release_date"))
     elif spec is PLAYS:
         rows = rows.withColumn("played_at", parse_played_at("played_at"))
-    return rows.select(*spec.columns)
+    return rows.select(*spec.columns, *keep)
 
 
 def _converted_invalid(spec: TableSpec) -> F.Column | None:

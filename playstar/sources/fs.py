@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -9,19 +12,7 @@ def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, hsrc = _fs_and_path(spark, src)
-    _, hdst = _fs_and_path(spark, dst)
-    if not fs.rename(hsrc, hdst):
-        raise OSError(f"could not rename {src} to {dst}")
+    return fs, fs.makeQualified(hpath)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -31,21 +22,42 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
-def data_file_count(spark: SparkSession, path: str) -> int:
-    return sum(1 for name in list_names(spark, path)
-               if not name.startswith(("_", ".")))
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified form of a path, for comparing two table locations."""
-    fs, hpath = _fs_and_path(spark, path)
-    return str(fs.makeQualified(hpath)).rstrip("/")
+    return str(_fs_and_path(spark, path)[1]).rstrip("/")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, True)
+    stream = fs.open(hpath)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear at ``path`` with all of its text; False when another writer was first.
+
+    The text is written under a temporary name and renamed without overwriting,
+    so no reader sees half a file and of two writers only one succeeds.
+    """
+    folder, _, name = path.rpartition("/")
+    fs, draft = _fs_and_path(spark, f"{folder}/.{name}-{uuid4().hex}")
+    target = _fs_and_path(spark, path)[1]
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        context.rename(draft, target, no_options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+            raise
+        fs.delete(draft, False)
+        return False
+    return True

@@ -1,19 +1,19 @@
-"""The star-schema warehouse: one Parquet table folder per table under a root.
+"""The star-schema warehouse: one versioned table per table name under a root.
 
-Tables must exist before a load appends to them (like CREATE_NEVER); a
-replace writes a whole new table and refuses to overwrite its own source;
-compaction rewrites a table into fewer files and swaps it in whole.
+Tables must exist before a load appends to them. Appends, replacements and
+compactions take effect when a new table version is published, so readers see
+the old rows or the new ones, never a part of them.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from playstar.operators.incremental import check_columns, conform
 from playstar.schemas import SPECS, STAR_SCHEMA, TableSpec
-from playstar.sources import fs
+from playstar.sources.versions import VersionedTable
 
 
 class MissingTable(FileNotFoundError):
@@ -28,100 +28,67 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.namespace = namespace
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{self.namespace}/{name}"
+    def table(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{self.namespace}/{name}")
 
     def exists(self, name: str) -> bool:
-        self._recover_swap(name)
-        return fs.exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return self.table(name).exists()
 
     def create_star_schema(self, specs: tuple[TableSpec, ...] = STAR_SCHEMA) -> None:
         """Create each table, empty, when it does not exist yet."""
         for spec in specs:
             if not self.exists(spec.name):
-                (self.spark.createDataFrame([], spec.stored)
-                 .coalesce(1).write.mode("errorifexists").parquet(self.path(spec.name)))
+                self.table(spec.name).append(self.spark.createDataFrame([], spec.stored).coalesce(1))
 
     def read(self, name: str, check: bool = True) -> DataFrame:
-        """A fresh read of the table (a new file listing, so earlier appends show)."""
+        """The current version of the table; later changes don't show in it."""
         if not self.exists(name):
             raise MissingTable(f"table {self.namespace}.{name} does not exist")
-        df = self.spark.read.parquet(self.path(name))
+        df = self.table(name).read()
         if check and name in SPECS:
             check_columns(df, SPECS[name].stored, f"{self.namespace}.{name}")
         return df
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Append typed rows; fails when the table is missing or its layout differs."""
-        if not self.exists(spec.name):
-            raise MissingTable(f"table {self.namespace}.{spec.name} does not exist")
-        check_columns(self.read(spec.name, check=False), spec.stored, f"{self.namespace}.{spec.name}")
-        conform(rows, spec.stored, f"rows for {spec.name}").write.mode("append").parquet(
-            self.path(spec.name))
+        self.read(spec.name)
+        self.table(spec.name).append(conform(rows, spec.stored, f"rows for {spec.name}"))
 
-    def replace(self, spec: TableSpec, rows: DataFrame, source: str | None = None) -> None:
-        """Create or wholly replace a table; refuses when ``source`` is the target itself.
+    def append_by_day(self, rows: dict[str, DataFrame], run_dates: list[dt.date]) -> dict[tuple[dt.date, str], int]:
+        """Append rows that carry a ``run_date`` to several tables, one day after the other.
 
-        Overwriting a Parquet folder that the plan is still reading would delete
-        the data before it is read, so the check runs before any write.
+        Every table's rows are written by one job. The days then take effect in
+        order, and within a day the tables in the order of ``rows``, so a run that
+        stops leaves whole earlier days. Returns the rows by (run_date, table name).
         """
-        target = fs.qualified(self.spark, self.path(spec.name))
-        if source is not None and fs.qualified(self.spark, source) == target:
-            raise ValueError(f"refusing to replace {target} with rows read from itself")
-        conform(rows, spec.stored, f"rows for {spec.name}").write.mode("overwrite").parquet(
-            self.path(spec.name))
+        written, counts = {}, {}
+        for name, new in rows.items():
+            self.read(name)
+            typed = conform(new, SPECS[name].stored, f"rows for {name}", required=("run_date",))
+            written[name] = self.table(name).write_by(typed, "run_date")
+            if written[name]:
+                whole = next(iter(written[name].values())).partition("/")[0]
+                counts |= {(row["run_date"], name): row["count"]
+                           for row in self.table(name).read([whole]).groupBy("run_date").count().collect()}
+        for run_date in run_dates:
+            for name, by_day in written.items():
+                if folder := by_day.get(run_date.isoformat()):
+                    self.table(name).commit(lambda folders: [*folders, folder])
+        return counts
+
+    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Create or wholly replace a table; the rows may be read from the table itself."""
+        self.table(spec.name).replace(conform(rows, spec.stored, f"rows for {spec.name}"))
 
     def compact(self, name: str, files: int) -> dict[str, int]:
-        """Rewrite a table into ``files`` files without changing its rows.
-
-        The new files are written and verified beside the table, then swapped
-        in with two renames, so a reader sees the old table or the new one and
-        never a mix. An interrupted swap is finished by the next access. The
-        old folder is kept beside the table for the operator to drop.
-        """
-        before = self.read(name)
-        rows_before = before.count()
-        token = uuid.uuid4().hex[:12]
-        staging = f"{self.root}/{self.namespace}/.{name}.compact-{token}"
-        before.repartition(files).write.mode("errorifexists").parquet(staging)
-        rows_after = self.spark.read.parquet(staging).count()
+        """Rewrite a table into ``files`` files without changing its rows; rows appended meanwhile stay."""
+        self.read(name)
+        table = self.table(name)
+        old, files_before = table.folders(), table.file_count()
+        rows_before = table.read(old).count()
+        new = table.write(table.read(old).repartition(files))
+        rows_after = table.read([new]).count()
         if rows_after != rows_before:
             raise RuntimeError(f"compaction of {name} changed the row count: {rows_before} -> {rows_after}")
-        files_before = fs.data_file_count(self.spark, self.path(name))
-        retired = f"{self.root}/{self.namespace}/.{name}.retired-{token}"
-        fs.rename(self.spark, self.path(name), retired)
-        fs.rename(self.spark, staging, self.path(name))
-        return {"rows": rows_after, "files_before": files_before,
-                "files_after": fs.data_file_count(self.spark, self.path(name))}
-
-    def _recover_swap(self, name: str) -> None:
-        """Finish a compaction swap that stopped between its two renames."""
-        if fs.exists(self.spark, self.path(name)):
-            return
-        parent = f"{self.root}/{self.namespace}"
-        prefix = f".{name}.retired-"
-        for entry in fs.list_names(self.spark, parent):
-            if entry.startswith(prefix):
-                token = entry[len(prefix):]
-                staging = f"{parent}/.{name}.compact-{token}"
-                if fs.exists(self.spark, f"{staging}/_SUCCESS"):
-                    fs.rename(self.spark, staging, self.path(name))
-                    return
-
-
-def seed_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
-    """Create a table and fill it with rows (for example a snapshot of another warehouse)."""
-    if warehouse.exists(spec.name):
-        raise FileExistsError(f"{warehouse.namespace}.{spec.name} already exists")
-    conform(rows, spec.stored, f"rows for {spec.name}").write.mode("errorifexists").parquet(
-        warehouse.path(spec.name))
-
-
-def row_count_by_table(warehouse: Warehouse) -> DataFrame:
-    """Rows per warehouse table, as a small DataFrame."""
-    parts = [warehouse.read(spec.name).select(F.lit(spec.name).alias("table_name"))
-             for spec in STAR_SCHEMA]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+        table.rewrite(old, new)
+        return {"rows": rows_after, "files_before": files_before, "files_after": table.file_count()}

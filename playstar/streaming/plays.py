@@ -28,7 +28,7 @@ def _start(result: DataFrame, key: list[str], checkpoint: str, sink: str,
            available_now: bool) -> StreamingQuery:
     writer = (result.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, _id: upsert(batch, sink, key)))
+              .foreachBatch(lambda batch, batch_id: upsert(batch, batch_id, sink, key)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -116,5 +116,6 @@ def run_hourly_plays_with_watermark(spark: SparkSession, landing: str, checkpoin
     return writer.start()
 
 
-def read_result(spark: SparkSession, sink: str) -> DataFrame:
-    return read_upserted(spark, sink)
+def read_result(spark: SparkSession, sink: str, key: str) -> DataFrame:
+    """The table that a job keeps up to date, one row per ``key`` (play_id, window_start or track_id)."""
+    return read_upserted(spark, sink, [key])

@@ -8,8 +8,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from playstar.operators.features import answers_as_service
 from playstar.plans import jobs
 from playstar.schemas import ALBUMS, ARTISTS, PLAYS, TRACKS
+from playstar.sources.answers import AnswerStore
 from playstar.sources.staging import StagingArea
 from playstar.sources.warehouse import Warehouse
 from tests.feeds import SMALL_FEED_ITEMS, SMALL_FEED_PLAY_IDS, features, item, pages
@@ -82,12 +84,13 @@ def test_backfill_refreshes_copy_only(spark, area):
     wh.append(TRACKS, stored)
     refetched = features(spark, [("t1", 0.1, AT), ("t1", None, AT + dt.timedelta(days=1)), ("t2", 0.2, AT)])
     target = Warehouse(spark, wh.root, namespace="development")
-    report = jobs.backfill_track_features(spark, wh, target, refetched)
+    store = AnswerStore(spark, f"{wh.root}/answers", answers_as_service(refetched))
+    report = jobs.backfill_track_features(spark, wh, target, store)
     copy = {r.track_id: r for r in report.copy.collect()}
     assert copy["t1"].energy is None and copy["t2"].energy == 0.2 and report.tracks_losing_features == 1
     assert wh.read(TRACKS.name).where("track_id = 't1'").first()["energy"] == 0.5
     with pytest.raises(ValueError):
-        jobs.backfill_track_features(spark, wh, wh, refetched)
+        jobs.backfill_track_features(spark, wh, wh, store)
     assert wh.read(TRACKS.name).count() == 2
 
 
@@ -95,9 +98,10 @@ def test_backfill_accepts_narrow_table_and_keeps_row_count(spark, tmp_path):
     source = Warehouse(spark, str(tmp_path / "narrow"))
     narrow = spark.createDataFrame([("t1", "A", 1, "track"), ("t1", "A", 1, "track"), (None, "B", 2, "track")],
                                    "track_id string, name string, popularity bigint, track_type string")
-    narrow.write.parquet(source.path(TRACKS.name))
+    source.table(TRACKS.name).replace(narrow)
     target = Warehouse(spark, str(tmp_path / "narrow"), namespace="development")
-    report = jobs.backfill_track_features(spark, source, target, answers(spark))
+    store = AnswerStore(spark, str(tmp_path / "answers"), answers_as_service(answers(spark)))
+    report = jobs.backfill_track_features(spark, source, target, store)
     assert report.rows == 3 and report.copy.columns == TRACKS.columns
 
 

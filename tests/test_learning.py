@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from playstar.operators.features import lookup_features
+from playstar.operators.features import batched_service
 from playstar.operators.listening import listener_plays
 from playstar.plans.models import compute_next_track_recommendations, compute_popularity_from_features
 from playstar.schemas import FEATURE_COLUMNS, FEATURE_SCHEMA, TRACKS
@@ -51,7 +51,7 @@ def test_recommendations_are_unplayed_and_ranked(spark, small_dir):
         assert (np.diff(ordered) <= 1e-12).all()
 
 
-def test_lookup_asks_once_per_distinct_id(spark):
+def test_a_service_gives_a_row_for_every_id(spark):
     def fetch(ids):
         # A made-up feature service that knows every id except "gone".
         known = [i for i in ids if i != "gone"]
@@ -59,6 +59,6 @@ def test_lookup_asks_once_per_distinct_id(spark):
                   for c in FEATURE_SCHEMA.fieldNames()[1:]}
         return pd.DataFrame({"id": known, **values})
 
-    ids = spark.createDataFrame([("a",), ("a",), ("b",), ("gone",), (None,)], "id string")
-    got = {r.id: r.energy for r in lookup_features(ids, fetch, partitions=2, batch_size=1).collect()}
+    ids = spark.createDataFrame([("a",), ("b",), ("gone",)], "id string")
+    got = {r.id: r.energy for r in batched_service(fetch, batch_size=1)(ids).collect()}
     assert got == {"a": 0.5, "b": 0.5, "gone": None}

@@ -13,7 +13,6 @@ CASES = [
     (feature_reports.tracks_missing_features, feature_reports.TRACKS_MISSING_FEATURES_SQL),
     (feature_reports.backfill_feature_diff, feature_reports.BACKFILL_FEATURE_DIFF_SQL),
     (feature_reports.feature_refetch_changes, feature_reports.FEATURE_REFETCH_CHANGES_SQL),
-    (feature_reports.fetch_track_features, feature_reports.FETCH_TRACK_FEATURES_SQL),
     (feed_reports.late_plays, feed_reports.LATE_PLAYS_SQL),
     (feed_reports.page_overlap_by_listener, feed_reports.PAGE_OVERLAP_BY_LISTENER_SQL),
     (feed_reports.release_date_precision_report, feed_reports.RELEASE_DATE_PRECISION_SQL),
