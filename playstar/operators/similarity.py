@@ -1,114 +1,133 @@
-"""Exact k-nearest neighbours by Euclidean distance, without comparing all pairs.
-
-Vectors are bucketed on a grid over the highest-variance dimensions. Round 1:
-every query vector searches the cells within one ring of its own; its answer
-is final when its k-th candidate distance is below the distance from the
-vector to the edge of the searched block (anything outside the block is at
-least that far). Round 2: an unfinished vector already knows an upper bound
-on its k-th distance (the k-th candidate of round 1), so it jumps straight to
-the ring whose block edge lies beyond that bound, which makes its answer
-final; a vector with too few candidates searches the whole grid. The result
-is exact after two rounds.
-
-Identical vectors are collapsed first: a vector shared by many points (a
-third of the table, say) is one query, and its points take their neighbours
-from their twins (distance 0, smallest ids first) before any other vector, so
-a group of copies is never paired with itself.
+"""Exact nearest neighbours by Euclidean distance, found with a k-d tree that Spark builds and searches.
+
+Identical vectors are collapsed first, so a vector shared by a third of all points is
+one vector. Each level of the tree splits every group that is still large at the median
+of its widest feature, until groups are small (leaves). A search first looks at each
+vector's own leaf, which bounds the distance of its k-th neighbour. It then descends the
+tree again, for a whole leaf at a time, and enters only boxes that are nearer than the
+greatest of those bounds. The leaves that remain are compared in numpy, pair by pair.
+Boxes, pairs and bounds are rows of tables, so nothing grows on the driver.
 """
 
 from __future__ import annotations
 
-
-from pyspark.sql import Column, DataFrame, Window, functions as F
-
-
-def exact_knn(points: DataFrame, key: str, features: list[str], k: int = 5,
-              grid_dims: int = 3, per_cell: int = 8) -> DataFrame:
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window, functions as F
+
+from playstar.sources.work import saved
+
+LEAF_VECTORS = 1000
+
+
+@dataclass
+class VectorTree:
+    points: DataFrame        # id, vid, m: every point, its vector, and how many points share that
+    vectors: DataFrame       # vid (the smallest id of its points), the features, and the leaf as node
+    levels: list[DataFrame]  # parent, node and the node's box, for each level below the first
+    features: list[str]      # the internal names of the features
+
+
+def build_tree(points: DataFrame, key: str, features: list[str]) -> VectorTree:
+    """The tree of all points, which must have no NULL key or feature."""
+    f = [f"f{i}" for i in range(len(features))]
+    base = saved(points.select(F.col(key).alias("id"), *(F.col(c).cast("double").alias(n) for c, n in zip(features, f))))
+    shared = saved(base.groupBy(*f).agg(F.min("id").alias("vid"), F.count("*").alias("m")))
+    top = F.lit(1).cast("long")
+    vectors, levels = shared.select("vid", *f, top.alias("parent"), top.alias("node")), []
+    while True:
+        nodes = saved(vectors.groupBy("parent", "node").agg(
+            F.count("*").alias("n"), *(F.min(c).alias(f"lo_{c}") for c in f), *(F.max(c).alias(f"hi_{c}") for c in f),
+            *(F.percentile_approx(c, 0.5).alias(f"mid_{c}") for c in f)))
+        levels.append(nodes.select("parent", "node", *(f"lo_{c}" for c in f), *(f"hi_{c}" for c in f)))
+        large = nodes.where(F.col("n") > LEAF_VECTORS).drop("parent", "n")
+        if large.isEmpty():
+            break
+        width = {c: F.col(f"hi_{c}") - F.col(f"lo_{c}") for c in f}
+        widest, above = reduce(lambda a, b: F.when(b > a, b).otherwise(a), width.values()), F.lit(False)
+        for c in f:
+            # Where at least half of the values are the greatest one, these go above and the others below.
+            high = F.when(F.col(f"mid_{c}") < F.col(f"hi_{c}"), F.col(c) > F.col(f"mid_{c}")).otherwise(F.col(c) == F.col(f"hi_{c}"))
+            above = F.when(width[c] == widest, high).otherwise(above)
+        child = F.when(F.col("mid_f0").isNull(), F.col("node")).otherwise(2 * F.col("node") + above.cast("long"))
+        vectors = saved(vectors.drop("parent").join(large, "node", "left").select("vid", *f, F.col("node").alias("parent"), child.alias("node")))
+    members = base.join(shared, f).select("id", "vid", "m")
+    return VectorTree(members, vectors.select("vid", *f, "node"), levels[1:], f)
+
+
+def _distances(asking: pd.DataFrame, others: pd.DataFrame, features: list[str]) -> np.ndarray:
+    total = np.zeros((len(asking), len(others)))
+    for name in features:
+        difference = asking[name].to_numpy()[:, None] - others[name].to_numpy()[None, :]
+        total += difference * difference
+    return np.sqrt(total)
+
+
+def nearest_vectors(tree: VectorTree, k: int, asking: DataFrame | None = None) -> DataFrame:
+    """(vid, other, distance): the k nearest other vectors of each vector, or of those in ``asking`` (column vid).
+
+    Vectors at the same distance rank by id. A vector gets fewer rows if there are fewer others.
+    """
+    f, kind = tree.features, tree.vectors.schema["vid"].dataType.simpleString()
+    columns = ", ".join(f"{name} double" for name in f)
+
+    def bounds(leaf: pd.DataFrame) -> pd.DataFrame:
+        found = leaf[leaf["asks"]]
+        if found.empty or len(leaf) <= k:
+            return found.assign(bound=np.inf)[["vid", *f, "node", "bound"]]
+        # The smallest distance is the vector's own to itself.
+        return found.assign(bound=np.partition(_distances(found, leaf, f), k, axis=1)[:, k])[["vid", *f, "node", "bound"]]
+
+    def compared(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        distances = _distances(left, right, f)
+        row, column = np.nonzero(distances <= left["bound"].to_numpy()[:, None])
+        found = pd.DataFrame({"vid": left["vid"].to_numpy()[row], "other": right["vid"].to_numpy()[column], "distance": distances[row, column]})
+        found = found[found["vid"] != found["other"]].sort_values(["vid", "distance", "other"])
+        return found.groupby("vid", sort=False).head(k)
+
+    if asking is None:
+        marked = tree.vectors.withColumn("asks", F.lit(True))
+    else:
+        marked = (tree.vectors.join(asking.select("vid").distinct().withColumn("asked", F.lit(True)), "vid", "left")
+                  .withColumn("asks", F.col("asked").isNotNull()).drop("asked"))
+    bounded = saved(marked.groupBy("node").applyInPandas(bounds, f"vid {kind}, {columns}, node long, bound double"))
+    reach = bounded.groupBy(F.col("node").alias("leaf")).agg(
+        F.max("bound").alias("reach"), *(F.min(c).alias(f"from_{c}") for c in f), *(F.max(c).alias(f"to_{c}") for c in f))
+    at = reach.withColumn("at", F.lit(1).cast("long"))
+    for level in tree.levels:
+        gaps = [F.greatest(F.col(f"lo_{c}") - F.col(f"to_{c}"), F.col(f"from_{c}") - F.col(f"hi_{c}"), F.lit(0.0)) for c in f]
+        # A little more than the bound, as sums of squares are rounded.
+        near = F.sqrt(sum(gap * gap for gap in gaps)) <= F.col("reach") * (1 + 1e-9)
+        at = at.join(level, F.col("at") == F.col("parent")).where(near).select(*reach.columns, F.col("node").alias("at"))
+    pairs = saved(at.select("leaf", "at"))
+    left = bounded.withColumnRenamed("node", "leaf").join(pairs, "leaf").groupBy("leaf", "at")
+    right = tree.vectors.withColumnRenamed("node", "at").join(pairs, "at").groupBy("leaf", "at")
+    found = left.cogroup(right).applyInPandas(compared, f"vid {kind}, other {kind}, distance double")
+    order = Window.partitionBy("vid").orderBy("distance", "other")
+    return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).drop("place")
+
+
+def exact_knn(points: DataFrame, key: str, features: list[str], k: int = 5) -> DataFrame:
     """Rows (key, rank, neighbor_id, distance): the k nearest other points of each point.
 
-    Order: distance ascending, ties by neighbour key ascending. ``points`` must
-    have no NULL key or feature.
+    Order: distance ascending, ties by neighbour key ascending. ``points`` must have no
+    NULL key or feature. Points that share a vector are each other's nearest, the
+    smallest ids first, and are never all paired with each other.
     """
-    dims = len(features)
-    f = [f"f{i}" for i in range(dims)]
-    base = points.select(F.col(key).alias("id"), *[F.col(c).cast("double").alias(n) for c, n in zip(features, f)])
-    base = base.checkpoint(eager=True)
-    total = base.count()
-
-    # Distinct vectors: id of a vector = its smallest point id; keep its first k+1 ids.
-    by_vector = Window.partitionBy(*f).orderBy("id")
-    ranked = base.withColumn("r", F.row_number().over(by_vector))
-    heads = ranked.where(F.col("r") <= k + 1)
-    vectors = (ranked.groupBy(*f).agg(F.min("id").alias("vid"), F.count(F.lit(1)).alias("m"))
-               .checkpoint(eager=True))
-    distinct = vectors.count()
-    members = heads.join(vectors.select(*f, "vid"), f).select("vid", "id", "r").checkpoint(eager=True)
-
-    stats = vectors.select(*[F.stddev_pop(c).alias(f"s_{c}") for c in f],
-                           *[F.min(c).alias(f"lo_{c}") for c in f], *[F.max(c).alias(f"hi_{c}") for c in f]).first()
-    grid = sorted(range(dims), key=lambda i: -(stats[f"s_f{i}"] or 0.0))[:min(grid_dims, dims)]
-    per_dim = max(1, min(64, int(round((max(distinct, 1) / per_cell) ** (1.0 / len(grid))))))
-    lo = {i: stats[f"lo_f{i}"] for i in grid}
-    width = {i: max((stats[f"hi_f{i}"] - stats[f"lo_f{i}"]) / per_dim, 1e-12) for i in grid}
-
-    def cell(i: int) -> Column:
-        raw = F.floor((F.col(f"f{i}") - F.lit(lo[i])) / F.lit(width[i]))
-        return F.least(F.greatest(raw, F.lit(0)), F.lit(per_dim - 1)).cast("int")
-
-    cells = vectors.select("vid", "m", *f, *[cell(i).alias(f"c{i}") for i in grid])
-    # Each target vector offers at most k ids: no query needs more from one vector.
-    targets = (cells.join(members.where(F.col("r") <= k), "vid")
-               .select(F.col("vid").alias("tvid"), F.col("id").alias("nid"),
-                       *[F.col(n).alias(f"t{n}") for n in f], *[F.col(f"c{i}").alias(f"tc{i}") for i in grid])
-               .checkpoint(eager=True))
-    queries = (cells.withColumn("need", F.least(F.lit(k) - (F.col("m") - 1), F.lit(total) - F.col("m")))
-               .where(F.col("need") > 0).checkpoint(eager=True))
-
-    def search(pending: DataFrame, ring: Column) -> DataFrame:
-        q = pending.withColumn("ring", ring)
-        for i in grid:
-            q = q.withColumn(f"q{i}", F.explode(F.sequence(F.greatest(F.col(f"c{i}") - F.col("ring"), F.lit(0)),
-                                                           F.least(F.col(f"c{i}") + F.col("ring"),
-                                                                   F.lit(per_dim - 1)))))
-        pairs = (q.join(targets, [F.col(f"q{i}") == F.col(f"tc{i}") for i in grid])
-                 .where(F.col("tvid") != F.col("vid")))
-        distance = F.sqrt(sum((F.col(n) - F.col(f"t{n}")) ** 2 for n in f))
-        scored = pairs.select("vid", "need", "ring", *f, *[f"c{i}" for i in grid], "nid", distance.alias("distance"))
-        order = Window.partitionBy("vid").orderBy("distance", "nid")
-        return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-
-    def margin(ring: Column) -> Column:
-        edges = [F.least(F.col(f"f{i}") - F.lit(lo[i]) - (F.col(f"c{i}") - ring) * F.lit(width[i]),
-                         (F.col(f"c{i}") + ring + 1) * F.lit(width[i]) + F.lit(lo[i]) - F.col(f"f{i}"))
-                 for i in grid]
-        return edges[0] if len(edges) == 1 else F.least(*edges)
-
-    first = search(queries, F.lit(1)).checkpoint(eager=True)
-    status = (first.groupBy("vid").agg(F.count(F.lit(1)).alias("found"),
-                                       F.max(F.when(F.col("rank") == F.col("need"), F.col("distance"))).alias("kth")))
-    checked = queries.join(status, "vid", "left").withColumn("found", F.coalesce("found", F.lit(0)))
-    covers_all = per_dim <= 2
-    done = F.lit(covers_all) | ((F.col("found") >= F.col("need")) & (F.col("kth") < margin(F.lit(1))))
-    checked = checked.withColumn("done", done).checkpoint(eager=True)
-    final_first = first.join(checked.where("done").select("vid"), "vid", "left_semi")
-    # Unfinished: the ring whose block edge is beyond the round-1 bound, or the whole grid.
-    wanted = F.when(F.col("found") >= F.col("need"),
-                    F.floor(F.col("kth") / F.lit(min(width.values()))).cast("int") + 1).otherwise(F.lit(per_dim))
-    second = search(checked.where(~F.col("done")).withColumn("r2", F.least(wanted, F.lit(per_dim)))
-                    .select("vid", "m", "need", *f, *[f"c{i}" for i in grid], "r2"), F.col("r2"))
-    others = (final_first.select("vid", "rank", "nid", "distance")
-              .unionByName(second.select("vid", "rank", "nid", "distance")))
-
-    # Twins first (distance 0, smallest ids), then the nearest other vectors.
-    point_vid = base.join(vectors.select(*f, "vid", "m"), f).select("id", "vid", "m")
-    twins = (point_vid.join(members.select("vid", F.col("id").alias("nid")), "vid")
-             .where(F.col("nid") != F.col("id")))
-    twin_rank = Window.partitionBy("id").orderBy("nid")
-    twins = (twins.withColumn("rank", F.row_number().over(twin_rank)).where(F.col("rank") <= k)
-             .select("id", "rank", "nid", F.lit(0.0).alias("distance")))
-    rest = (point_vid.where(F.col("m") <= k).join(others, "vid")
-            .select("id", (F.col("rank") + F.col("m") - 1).alias("rank"), "nid", "distance")
+    tree = build_tree(points, key, features)
+    members = saved(tree.points)
+
+    def first(order: list[str], by: str, count: int, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("rank", F.row_number().over(Window.partitionBy(by).orderBy(*order))).where(F.col("rank") <= count)
+
+    heads = first(["id"], "vid", k + 1, members).select("vid", F.col("id").alias("nid"), "rank")
+    offers = nearest_vectors(tree, k).join(heads.where(F.col("rank") <= k).select(F.col("vid").alias("other"), "nid"), "other")
+    others = first(["distance", "nid"], "vid", k, offers).select("vid", "rank", "nid", "distance")
+    twins = first(["nid"], "id", k, members.where("m > 1").join(heads.drop("rank"), "vid").where("nid != id"))
+    rest = (members.where(F.col("m") <= k).join(others, "vid").withColumn("rank", F.col("rank") + F.col("m") - 1)
             .where(F.col("rank") <= k))
-    return (twins.unionByName(rest)
-            .select(F.col("id").alias(key), F.col("rank").cast("int").alias("rank"),
-                    F.col("nid").alias("neighbor_id"), "distance"))
+    return (twins.select("id", "rank", "nid", F.lit(0.0).alias("distance")).unionByName(rest.select("id", "rank", "nid", "distance"))
+            .select(F.col("id").alias(key), F.col("rank").cast("int").alias("rank"), F.col("nid").alias("neighbor_id"), "distance"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from playstar.operators.listening import listener_plays, sessionize, with_previous_play
+from playstar.operators.ordering import numbered
 from playstar.plans.common import feed, tables
 from playstar.plans.feed_reports import ITEMS_SQL, PLAY_ID_SQL, VALID_SQL, parsed_time_sql
 from playstar.schemas import PLAY_FIELDS
@@ -206,3 +207,51 @@ r AS (SELECT listener_id, CAST(row_number() OVER (PARTITION BY listener_id ORDER
              track_id, plays FROM c)
 SELECT * FROM r WHERE rank <= 3
 """
+
+
+PLAYS_PER_REQUEST = 50
+
+
+def _gap(later: str, earlier: str) -> F.Column:
+    """Seconds between two zone-less times, with their fraction."""
+    return F.expr(f"cast(cast({later} - {earlier} as interval second) as decimal(20, 6))")
+
+
+def compute_poll_interval_check(pages: DataFrame) -> DataFrame:
+    """Per listener, the shortest stretch that holds one play more than a request returns, and the longest wait between polls.
+
+    Plays and polls are numbered per listener and joined with those that follow, so
+    no task holds all plays of a busy listener.
+    """
+    plays = numbered(listener_plays(pages).select("listener_id", "play_id", "played_at"), "listener_id", ["played_at", "play_id"], "n")
+    polls = numbered(pages.select("listener_id", "fetched_at").distinct(), "listener_id", ["fetched_at"], "n")
+
+    def gaps(rows: DataFrame, time: str, steps: int) -> DataFrame:
+        later = rows.select("listener_id", (F.col("n") - steps).alias("n"), F.col(time).alias("later"))
+        return rows.join(later, ["listener_id", "n"]).select("listener_id", _gap("later", time).alias("gap"))
+
+    safe = gaps(plays, "played_at", PLAYS_PER_REQUEST).groupBy("listener_id").agg(F.min("gap").alias("safe"))
+    longest = gaps(polls, "fetched_at", 1).groupBy("listener_id").agg(F.max("gap").alias("longest"))
+    counts = plays.groupBy("listener_id").agg(F.count("*").alias("plays"))
+    return (pages.select("listener_id").distinct().join(counts, "listener_id", "left").join(safe, "listener_id", "left")
+            .join(longest, "listener_id", "left")
+            .select("listener_id", F.coalesce("plays", F.lit(0)).alias("plays"), F.floor("safe").cast("bigint").alias("safe_interval_seconds"),
+                    F.floor("longest").cast("bigint").alias("longest_poll_gap_seconds"),
+                    F.coalesce(F.col("longest") > F.col("safe"), F.lit(False)).alias("at_risk")))
+
+
+def poll_interval_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Listeners who are polled too seldom for a source that returns at most 50 plays per request."""
+    return compute_poll_interval_check(feed(spark, folder, *PLAY_FIELDS))
+
+
+POLL_INTERVAL_CHECK_SQL = f"""
+WITH {LISTENER_PLAYS_SQL},
+s AS (SELECT listener_id, epoch_us(lead(played_at, 50) OVER (PARTITION BY listener_id ORDER BY played_at, play_id)) - epoch_us(played_at) AS gap FROM lp),
+p AS (SELECT listener_id, epoch_us(lead(fetched_at) OVER (PARTITION BY listener_id ORDER BY fetched_at)) - epoch_us(fetched_at) AS gap
+      FROM (SELECT DISTINCT listener_id, fetched_at FROM feed_pages)),
+a AS (SELECT listener_id, count(*) AS plays, min(gap) AS safe FROM s GROUP BY 1),
+b AS (SELECT listener_id, max(gap) AS longest FROM p GROUP BY 1)
+SELECT b.listener_id, coalesce(plays, 0) AS plays, safe // 1000000 AS safe_interval_seconds, longest // 1000000 AS longest_poll_gap_seconds,
+       coalesce(longest > safe, false) AS at_risk FROM b LEFT JOIN a USING (listener_id)
+"""

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from playstar.operators.clustering import kmeans
 from playstar.operators.graph import connected_components, pagerank
 from playstar.operators.listening import listener_plays
-from playstar.operators.similarity import exact_knn
-from playstar.operators.unnest import valid_items
+from playstar.operators.ordering import numbered
+from playstar.operators.similarity import build_tree, exact_knn, nearest_vectors
+from playstar.operators.unnest import unnest_items, valid_items
 from playstar.plans.common import feed, tables
 from playstar.plans.listening_reports import compute_next_track_transitions
 from playstar.schemas import PLAY_FIELDS, RATIO_FEATURES
@@ -19,7 +22,7 @@ def feature_points(dim_tracks: DataFrame) -> DataFrame:
     """Stored tracks with an id and all seven ratio features, one row per track id."""
     known = F.col("track_id").isNotNull()
     for c in RATIO_FEATURES:
-        known = known & F.col(c).isNotNull()
+        known = known & F.col(c).isNotNull() & ~F.isnan(c)
     return dim_tracks.where(known).select("track_id", *RATIO_FEATURES).dropDuplicates(["track_id"])
 
 
@@ -29,6 +32,69 @@ def track_similarity_knn(spark: SparkSession, folder: str) -> DataFrame:
     return exact_knn(points, "track_id", RATIO_FEATURES, k=5)
 
 
+def compute_unplayed_neighbours(pages: DataFrame, dim_tracks: DataFrame, count: int = 5) -> DataFrame:
+    """For each listener, the stored tracks they have not played that sound most like one they have.
+
+    Each played vector is searched for its nearest vectors. A listener is done when the
+    last track found is nearer than the farthest vector that any search reached, as
+    nothing can then have been missed. For the others the searches go twice as far.
+    Distances are rounded to 9 decimals and ties go to the smaller track id.
+    """
+    tree = build_tree(feature_points(dim_tracks), "track_id", RATIO_FEATURES)
+    points = numbered(tree.points, "vid", ["id"], "place")
+    played = saved(unnest_items(pages, keep=("listener_id",)).select("listener_id", F.col("track.id").alias("id")).distinct()
+                   .join(points, "id"))
+    vectors = saved(played.groupBy("listener_id", "vid").agg(F.min("id").alias("least_played"), F.count("*").alias("played")))
+    pending, found, reach = vectors, [], 4 * count
+    total = tree.vectors.count()
+    while True:
+        near = saved(nearest_vectors(tree, reach, pending).withColumn("distance", F.round("distance", 9)))
+        horizon = near.groupBy("vid").agg(F.when(F.count("*") >= reach, F.max("distance")).alias("horizon"))
+        limits = pending.join(horizon, "vid", "left").groupBy("listener_id").agg(F.min("horizon").alias("horizon"))
+        itself = pending.select("listener_id", F.col("vid").alias("other"), F.lit(0.0).alias("distance"), "least_played")
+        offers = (pending.join(near, "vid").select("listener_id", "other", "distance", "least_played").unionByName(itself)
+                  .groupBy("listener_id", "other").agg(F.min(F.struct("distance", "least_played")).alias("best")))
+        # Of the points that share a vector, the first ``count`` unplayed ones are among the first played + count.
+        own = vectors.select("listener_id", F.col("vid").alias("other"), F.col("played").alias("skip"))
+        places = F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce("skip", F.lit(0)) + count))
+        nearest = (offers.join(own, ["listener_id", "other"], "left").withColumn("place", places)
+                   .join(points.select(F.col("vid").alias("other"), "place", "id"), ["other", "place"])
+                   .join(played.select("listener_id", "id"), ["listener_id", "id"], "left_anti"))
+        order = Window.partitionBy("listener_id").orderBy("best.distance", "id")
+        ranked = saved(nearest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+                       .select("listener_id", "rank", "id", "best.distance", "best.least_played"))
+        last = ranked.groupBy("listener_id").agg(F.count("*").alias("tracks"), F.max("distance").alias("last"))
+        done = (limits.join(last, "listener_id", "left")
+                .where(F.col("horizon").isNull() | ((F.col("tracks") == count) & (F.col("last") < F.col("horizon")))).select("listener_id"))
+        done = saved(done)
+        found.append(ranked.join(done, "listener_id", "left_semi"))
+        pending = saved(pending.join(done, "listener_id", "left_anti"))
+        if reach >= total or pending.isEmpty():
+            break
+        reach *= 2
+    return reduce(DataFrame.unionByName, found).select(
+        "listener_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias("track_id"), "distance",
+        F.col("least_played").alias("nearest_played_id"))
+
+
+def track_similarity_knn_unplayed(spark: SparkSession, folder: str) -> DataFrame:
+    """For each listener, the five unplayed tracks that sound most like one they have played."""
+    return compute_unplayed_neighbours(feed(spark, folder, "track.id"), tables(spark, folder, "dim_tracks")[0])
+
+
+UNPLAYED_NEIGHBOURS_SQL = f"""
+WITH p AS (SELECT DISTINCT track_id, {", ".join(RATIO_FEATURES)} FROM dim_tracks
+           WHERE track_id IS NOT NULL AND {" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in RATIO_FEATURES)}),
+played AS (SELECT DISTINCT listener_id, it.track.id AS track_id FROM (SELECT listener_id, unnest(items) AS it FROM feed_pages) JOIN p ON p.track_id = it.track.id),
+d AS (SELECT a.track_id AS a, b.track_id AS b, round(sqrt({" + ".join(f"(a.{c} - b.{c}) * (a.{c} - b.{c})" for c in RATIO_FEATURES)}), 9) AS distance
+      FROM p a, p b WHERE a.track_id <> b.track_id),
+c AS (SELECT l.listener_id, d.b AS track_id, min(row(d.distance, d.a)) AS best FROM played l JOIN d ON d.a = l.track_id
+      WHERE NOT EXISTS (SELECT 1 FROM played o WHERE o.listener_id = l.listener_id AND o.track_id = d.b) GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY listener_id ORDER BY best[1], track_id) AS rank FROM c)
+SELECT listener_id, CAST(rank AS INTEGER) AS rank, track_id, best[1] AS distance, best[2] AS nearest_played_id FROM r WHERE rank <= 5
+"""
+
+
 def track_feature_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Eight sound clusters of stored tracks (k-means from the eight smallest track ids)."""
     points = feature_points(tables(spark, folder, "dim_tracks")[0]).checkpoint(eager=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
+from playstar.operators import similarity
 from playstar.operators.clustering import kmeans
 from playstar.operators.graph import connected_components, pagerank
 from playstar.operators.similarity import exact_knn
@@ -20,11 +21,14 @@ def _points(rng, n, dups=0):
     return ids, x
 
 
-def test_knn_matches_brute_force_with_copies(spark):
+def test_knn_matches_brute_force_with_copies(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "LEAF_VECTORS", 20)
     rng = np.random.default_rng(3)
     ids, x = _points(rng, 300, dups=40)
+    x[100:200, 0] = 1.0  # More than half of the points share the greatest value of a feature.
+    x[200:260, 0] = 1.0
     df = spark.createDataFrame(pd.DataFrame(x, columns=FEATURES).assign(id=ids))
-    got = exact_knn(df, "id", FEATURES, k=5, grid_dims=2, per_cell=4).toPandas()
+    got = exact_knn(df, "id", FEATURES, k=5).toPandas()
     dist = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
     expected = []
     for i, pid in enumerate(ids):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from playstar.plans import (approx_reports, feature_reports, feed_reports, listening_reports, staging_reports,
+from playstar.plans import (approx_reports, feature_reports, feed_reports, listening_reports, models, staging_reports,
                             warehouse_reports)
 from tests.compare import same
 from tests.conftest import duck
@@ -35,6 +35,8 @@ CASES = [
     (listening_reports.listener_day_streaks, listening_reports.LISTENER_DAY_STREAKS_SQL),
     (listening_reports.next_track_transitions, listening_reports.NEXT_TRACK_TRANSITIONS_SQL),
     (listening_reports.session_track_pairs, listening_reports.SESSION_TRACK_PAIRS_SQL),
+    (listening_reports.poll_interval_check, listening_reports.POLL_INTERVAL_CHECK_SQL),
+    (models.track_similarity_knn_unplayed, models.UNPLAYED_NEIGHBOURS_SQL),
     (listening_reports.listener_top_tracks, listening_reports.LISTENER_TOP_TRACKS_SQL),
     (staging_reports.staged_day_summary, staging_reports.STAGED_DAY_SUMMARY_SQL),
     (staging_reports.unloaded_staged_plays, staging_reports.UNLOADED_STAGED_PLAYS_SQL),
