@@ -18,10 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from playstar.llm.columns import put_back, set_aside
 from playstar.llm.text import RunHasher, covered, lower_ascii, non_alphanumeric, owners, text_blocks, word_bounds
 
-PART_BYTES = 32 << 20
-SHARD_BYTES = 8 << 20
+PART_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 SAMPLE_STEP = 8
 _END, _GAP, _FIRST_WORD = 0, 1, 2
 SPANS = "array<struct<first_word:int,end_word:int,start:int,end:int>>"
@@ -30,23 +31,27 @@ SPANS = "array<struct<first_word:int,end_word:int,start:int,end:int>>"
 def phrase_table(items: list[tuple[str | None, str | None]], length: int) -> SimpleNamespace:
     """The distinct windows of some benchmark items as rows of word numbers, right-aligned, padded with -1."""
     batch = pa.record_batch({"text": pa.array([text for _, text in items], pa.string())})
-    hasher, rows, of_item = RunHasher(), [], []
-    first = 0
+    hasher, tables, of_item = RunHasher(), [np.zeros((0, length), np.uint64)], [np.zeros(0, np.int64)]
+    present, first = [np.zeros((0, length), bool)], 0
     for data, offsets in text_blocks([batch]):
         data = lower_ascii(data)
         starts, ends, bounds = word_bounds(data, offsets, non_alphanumeric())
         words = hasher.words(data, starts, ends)
-        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-            for s in range(a, max(b - length, a) + 1) if b > a else ():
-                rows.append(words[s:min(s + length, b)])
-                of_item.append(first + i)
+        counts = np.diff(bounds)
+        windows = np.where(counts > 0, np.maximum(counts - length + 1, 1), 0)
+        item = np.repeat(np.arange(len(counts)), windows)
+        start = bounds[item] + np.arange(len(item)) - np.repeat(np.cumsum(windows) - windows, windows)
+        place = (start - length + np.minimum(counts[item], length))[:, None] + np.arange(length)
+        present.append(place >= start[:, None])
+        tables.append(words[np.maximum(place, 0)] if len(words) else np.zeros((0, length), np.uint64))
+        of_item.append(item + first)
         first += len(offsets) - 1
-    vocabulary = np.unique(np.concatenate(rows)) if rows else np.zeros(0, np.uint64)
-    table = np.full((len(rows), length), -1, np.int64)
-    for row, words in zip(table, rows):
-        row[length - len(words):] = np.searchsorted(vocabulary, words) + _FIRST_WORD
+    known, hashes = np.concatenate(present), np.concatenate(tables)
+    vocabulary = np.unique(hashes[known])
+    table = np.full(hashes.shape, -1, np.int32)
+    table[known] = np.searchsorted(vocabulary, hashes[known]) + _FIRST_WORD
     table, phrase = np.unique(table, axis=0, return_inverse=True)
-    pairs = np.unique(np.stack([phrase.ravel(), np.array(of_item, np.int64)], axis=1), axis=0)
+    pairs = np.unique(np.stack([phrase.ravel(), np.concatenate(of_item)], axis=1), axis=0)
     return SimpleNamespace(
         vocabulary=vocabulary, words=table, lengths=(table >= 0).sum(axis=1), items=pairs[:, 1],
         first_item=np.searchsorted(pairs[:, 0], np.arange(len(table) + 1)), names=[name for name, _ in items])
@@ -233,8 +238,8 @@ def hit_words(spans) -> F.Column:
 
 def remove_passages(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """``documents`` with every benchmark passage cut from the text; other documents stay as they are."""
-    columns = documents.columns
-    schema = documents.schema
+    aside = set_aside(documents, "text")
+    columns, schema = aside.columns, aside.schema
 
     def cut(batches):
         for batch in batches:
@@ -249,7 +254,7 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame, length: int = 10
             yield pa.record_batch([pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns],
                                   columns)
 
-    return find_passages(documents, benchmark, length).mapInArrow(cut, schema)
+    return put_back(find_passages(aside, benchmark, length).mapInArrow(cut, schema), documents.columns, ("text",))
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

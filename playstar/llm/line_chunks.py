@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from playstar.llm.columns import put_back, set_aside
 from playstar.sources.work import saved
 
 
@@ -53,8 +54,14 @@ def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
     document, the earliest; a copy does not overlap it. Single lines and white
     space between other lines always stay. Null texts stay null. Rows with one
     doc_id are told apart by their texts; rows equal in both are treated alike.
+    Other columns stay as they are, whatever their names.
     """
-    documents = documents.drop("n_removed_lines")
+    used = ("doc_id", "text")
+    changed = _without_repeats(set_aside(documents, *used))
+    return put_back(changed, documents.columns, used, "n_removed_lines")
+
+
+def _without_repeats(documents: DataFrame) -> DataFrame:
     keyed = documents.withColumns({"_id": F.coalesce(F.col("doc_id"), F.lit(-1)), "_hash": F.xxhash64("text")})
     document = ["_id", "_hash"]
     texts = keyed.select(*document, "text")

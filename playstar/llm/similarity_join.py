@@ -231,7 +231,7 @@ def _across(table: DataFrame, key: str, end: Column, numerator: int, denominator
     so a large connected group costs no pairs. Pairs whose sizes or sketches
     rule out enough similarity are never made; a null sketch rules out nothing.
     """
-    split = (table.groupBy(key).agg(F.mode("component").alias("main"), F.min("component").alias("low"),
+    split = (table.groupBy(key).agg(F.mode("component", deterministic=True).alias("main"), F.min("component").alias("low"),
                                     F.max("component").alias("high")).where("low < high").select(key, "main"))
     table = table.join(split, key).select(key, "component", "main", "size", "sketch", end.alias("end"))
     left, right = table.where("component != main").alias("a"), table.alias("b")

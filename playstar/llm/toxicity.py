@@ -18,6 +18,9 @@ from playstar.llm.labels import held_out, learning_sample
 from playstar.llm.text import RunHasher, lower_ascii, non_alphanumeric, owners, text_blocks, word_bounds
 
 SAMPLE_DOCUMENTS = 20_000
+SAMPLE_BYTES = 64 << 20
+#: How strongly training may favour few words; the data decide between these.
+SPARSITIES = (3e-5, 1e-4, 3e-4)
 #: Names of groups in four languages; a swap takes another name of the same row, or none.
 IDENTITY_TERMS = (
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist", "catholic"),
@@ -103,6 +106,23 @@ def train(words: list[np.ndarray], labels: np.ndarray, groups=IDENTITY_TERMS, le
     return SimpleNamespace(vocabulary=vocabulary[used], weights=weights[used], base=base)
 
 
+def choose_sparsity(words: list[np.ndarray], labels: np.ndarray, folds: int = 2) -> float:
+    """The sparsity with the least log loss on examples left out of training, each example once."""
+    fold = np.arange(len(labels)) % folds
+    losses = []
+    for sparsity in SPARSITIES:
+        loss = 0.0
+        for left_out in range(folds):
+            inside, outside = np.flatnonzero(fold != left_out), np.flatnonzero(fold == left_out)
+            model = train([words[i] for i in inside], labels[inside], sparsity=sparsity, steps=150)
+            found = [words[i] for i in outside]
+            owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
+            score = np.clip(predict(model, np.concatenate(found or [np.zeros(0, np.uint64)]), owner, len(found)), 1e-9, 1 - 1e-9)
+            loss -= float(np.log(np.where(labels[outside] > 0, score, 1 - score)).sum())
+        losses.append(loss)
+    return SPARSITIES[int(np.argmin(losses))]
+
+
 def predict(model: SimpleNamespace, hashes: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
     """The score of each of ``size`` texts from its words; a repeated word counts once."""
     margin = np.full(size, model.base)
@@ -114,8 +134,12 @@ def predict(model: SimpleNamespace, hashes: np.ndarray, owner: np.ndarray, size:
     return 1 / (1 + np.exp(-margin))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> SimpleNamespace:
-    """A model of ``labels.toxic``, learned from at most ``sample`` documents."""
+def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS,
+                 sample_bytes: int = SAMPLE_BYTES) -> SimpleNamespace:
+    """A model of ``labels.toxic``, learned from at most ``sample`` whole documents of at most ``sample_bytes`` together.
+
+    Only documents that are not held out take part, also in the choice of the model's sparsity.
+    """
     def describe(batches):
         hasher = RunHasher()
         for label, data, offsets in text_blocks(batches, "label"):
@@ -125,9 +149,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_D
                 [label, pa.array([np.unique(x).tobytes() for x in np.split(hashes, cuts)], pa.binary())],
                 ["label", "words"])
 
-    rows = learning_sample(documents, labels, "toxic", sample).mapInArrow(
+    rows = learning_sample(documents, labels, "toxic", sample, sample_bytes).mapInArrow(
         describe, "label double, words binary").toPandas()
-    return train([np.frombuffer(x, np.uint64) for x in rows["words"]], rows["label"].to_numpy(float))
+    words, toxic = [np.frombuffer(x, np.uint64) for x in rows["words"]], rows["label"].to_numpy(float)
+    return train(words, toxic, sparsity=choose_sparsity(words, toxic))
 
 
 def score_toxicity(documents: DataFrame, model: SimpleNamespace) -> DataFrame:
