@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, one operator per stage.
 
 Every stage takes (spark, docs, folder) and returns a DataFrame, which is written
-as Parquet before the next stage reads it, so a failed run can go on from the
-last finished stage. All stages but the last return the columns of ``documents``.
+as Parquet before the next stage reads it, so lost executors never cost more than
+the current stage. All stages but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
