@@ -238,23 +238,18 @@ def hit_words(spans) -> F.Column:
 
 def remove_passages(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """``documents`` with every benchmark passage cut from the text; other documents stay as they are."""
-    aside = set_aside(documents, "text")
-    columns, schema = aside.columns, aside.schema
-
-    def cut(batches):
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for i, spans in enumerate(batch.column("hit_spans").to_pylist()):
-                if spans:
-                    data, kept, at = texts[i].encode(), [], 0
-                    for span in sorted(spans, key=lambda s: s["start"]):
-                        kept.append(data[at:max(at, span["start"])])
-                        at = max(at, span["end"])
-                    texts[i] = b"".join([*kept, data[at:]]).decode()
-            yield pa.record_batch([pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in columns],
-                                  columns)
-
-    return put_back(find_passages(aside, benchmark, length).mapInArrow(cut, schema), documents.columns, ("text",))
+    data = F.col("text").cast("binary")
+
+    def cut(done, span):
+        before = F.substring(data, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["kept"], before).alias("kept"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").cast("binary").alias("kept"))
+    left = F.aggregate(F.array_sort("hit_spans"), start, cut,
+                       lambda done: F.concat(done["kept"], F.substring(data, done["at"] + 1, F.octet_length(data))))
+    found = find_passages(set_aside(documents, "text"), benchmark, length)
+    found = found.withColumn("text", F.when(F.size("hit_spans") > 0, left.cast("string")).otherwise(F.col("text")))
+    return put_back(found, documents.columns, ("text",))
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
