@@ -85,6 +85,32 @@ def test_links_in_a_crowd_of_almost_linked_vectors_are_found(spark):
     assert [got[i] for i in range(len(unit))] == expected.tolist()
 
 
+def test_vectors_that_are_merely_similar_are_not_all_compared(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    centre = rng.standard_normal(128)
+    unit = centre / np.linalg.norm(centre) + np.sqrt(0.1765 / 128) * rng.standard_normal((6000, 128))
+    unit[5000:5010] = unit[:10] + 0.15 / np.sqrt(128) * rng.standard_normal((10, 128))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    compared_in_full, block_pairs = [], embeddings._block_pairs
+
+    def counted(parts, vectors):
+        compared_in_full.append(sum(r["count"] ** 2 for r in parts.groupBy("component").count().collect()))
+        return block_pairs(parts, vectors)
+
+    monkeypatch.setattr(embeddings, "_block_pairs", counted)
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(unit)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in embeddings.linked_vectors(table).collect()}
+    expected = (unit @ unit.T >= embeddings.COSINE).sum(axis=1) - 1
+    assert expected.sum() == 20 and [got[i] for i in range(len(unit))] == expected.tolist()
+    assert sum(compared_in_full) < len(unit) ** 2 / 100
+
+
+def test_repeated_rows_count_as_one_vector(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [0.0, 1.0]), (3, [0.0, 1.0])]
+    got = embeddings.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 0, 3), (3, 0, 3)]
+
+
 def test_captures_follow_the_lists_of_their_day(spark):
     def day(d):
         return dt.datetime(2026, 1, d)
