@@ -17,7 +17,7 @@ _ARTIST = T.StructType([
     T.StructField("type", T.StringType()),
 ])
 
-# Read schema of one landed feed page: the fields that the warehouse uses.
+# Read schema of one landed feed page: the fields that the warehouse and the reports use.
 FEED_PAGE_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("listener_id", T.LongType()),
@@ -29,6 +29,7 @@ FEED_PAGE_SCHEMA = T.StructType([
             T.StructField("name", T.StringType()),
             T.StructField("popularity", T.LongType()),
             T.StructField("type", T.StringType()),
+            T.StructField("duration_ms", T.LongType()),
             T.StructField("album", T.StructType([
                 T.StructField("id", T.StringType()),
                 T.StructField("name", T.StringType()),
