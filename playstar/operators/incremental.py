@@ -49,8 +49,9 @@ def _ascending_nulls_last(columns: list[str]) -> Column:
     return F.struct(*parts)
 
 
-def pick_one_per_key(df: DataFrame, key: str, order: list[str], count_as: str | None = None) -> DataFrame:
-    """One row per key (NULL keys form one group): the row first by ``order``.
+def pick_one_per_key(df: DataFrame, key: str, order: list[str], count_as: str | None = None,
+                     within: tuple[str, ...] = ()) -> DataFrame:
+    """One row per key (NULL keys form one group): the row first by ``order``; with ``within``, one for each owner of keys.
 
     Each order column sorts ascending with NULLs last, strings in binary order.
     This is ``min`` over a struct, a partial aggregate, so a key carried by a
@@ -60,9 +61,9 @@ def pick_one_per_key(df: DataFrame, key: str, order: list[str], count_as: str |
     aggregates = [F.min(_ascending_nulls_last(order)).alias("_first")]
     if count_as is not None:
         aggregates.append(F.count(F.lit(1)).alias(count_as))
-    picked = df.groupBy(key).agg(*aggregates)
+    picked = df.groupBy(*within, key).agg(*aggregates)
     extra = [F.col(count_as)] if count_as is not None else []
-    return picked.select(F.col(key), *[F.col("_first").getField(c).alias(c) for c in order], *extra)
+    return picked.select(*within, F.col(key), *[F.col("_first").getField(c).alias(c) for c in order], *extra)
 
 
 def key_match(left: DataFrame, right: DataFrame, key: str, null_safe: bool) -> Column:

@@ -30,6 +30,7 @@ FEED_PAGE_SCHEMA = T.StructType([
             T.StructField("popularity", T.LongType()),
             T.StructField("type", T.StringType()),
             T.StructField("duration_ms", T.LongType()),
+            T.StructField("artists", T.ArrayType(_ARTIST)),
             T.StructField("album", T.StructType([
                 T.StructField("id", T.StringType()),
                 T.StructField("name", T.StringType()),
@@ -43,10 +44,12 @@ FEED_PAGE_SCHEMA = T.StructType([
 
 # Item fields that identify a play; the album tells whether the item is valid.
 PLAY_FIELDS = ("played_at", "track.id", "track.album.id")
+# Item fields that the star schema is made of. A track's own performers are not stored.
+STORED_FIELDS = ("played_at", "track.id", "track.name", "track.popularity", "track.type", "track.duration_ms", "track.album")
 
 
 def feed_page_schema(*item_fields: str) -> T.StructType:
-    """The page schema with only the named item fields, such as ``track.album.id``.
+    """The page schema with only the named item fields, such as ``track.album.id``, or those the warehouse stores.
 
     The optimizer does not prune fields of exploded items, so the reader is told
     which ones a job needs. A struct that is NULL stays NULL with any of its fields.
@@ -64,8 +67,8 @@ def feed_page_schema(*item_fields: str) -> T.StructType:
                                                                 if path.partition(".")[0] == field.name]))
             for field in kind.fields if field.name in heads])
 
-    return T.StructType([T.StructField(field.name, narrowed(field.dataType, list(item_fields)))
-                         if field.name == "items" and item_fields else field for field in FEED_PAGE_SCHEMA.fields])
+    return T.StructType([T.StructField(field.name, narrowed(field.dataType, list(item_fields or STORED_FIELDS)))
+                         if field.name == "items" else field for field in FEED_PAGE_SCHEMA.fields])
 
 
 # The ten audio features stored on a track, in warehouse order.

@@ -87,6 +87,28 @@ class VersionedTable:
         new = self.write(rows, values)
         self.commit(lambda folders: [*without(folders, values), new])
 
+    def erase(self, keys: DataFrame) -> list[str]:
+        """Remove the rows that match ``keys`` on all its columns; returns the paths of the folders that still hold them.
+
+        Only data folders with such rows are written again, each to a folder of the same
+        values. The table stops naming the old ones, but their files stay until the storage
+        removes them: to erase the rows for good, delete the returned paths.
+        """
+        columns, fresh = keys.columns, {}
+        for folder in self.folders():
+            rows = self.read([folder])
+            if not rows.join(keys, columns, "left_semi").isEmpty():
+                _, slash, values = folder.partition("/")
+                fresh[folder] = self.write(rows.join(keys, columns, "left_anti").select(*rows.columns), slash + values)
+
+        def swapped(folders: list[str]) -> list[str]:
+            if not set(fresh) <= set(folders):
+                raise ConcurrentChange(f"{self.path} was replaced while rows were erased")
+            return [fresh.get(folder, folder) for folder in folders]
+        if fresh:
+            self.commit(swapped)
+        return [f"{self.path}/{folder}" for folder in fresh]
+
     def rewrite(self, old: list[str], new: str) -> None:
         """Put one data folder in the place of those it was made from; later arrivals stay."""
         def swapped(folders: list[str]) -> list[str]:
