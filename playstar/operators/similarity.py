@@ -3,16 +3,16 @@
 Identical vectors are collapsed first, so a vector shared by a third of all points is
 one vector. Each level of the tree splits every group that is still large at the median
 of its widest feature, until groups are small (leaves). A search first looks at each
-vector's own leaf, which bounds the distance of its k-th neighbour. It then descends the
-tree again, for a whole leaf at a time, and enters only boxes that are nearer than the
-greatest of those bounds. The leaves that remain are compared in numpy, pair by pair.
-Boxes, pairs and bounds are rows of tables, so nothing grows on the driver.
+vector's own leaf, which bounds the distance of its k-th neighbour. Each vector then
+descends the tree again and enters only boxes that are nearer than its own bound. It is
+sent to the few leaves that remain, while the vectors of a leaf stay together and are
+moved once, and numpy compares the two.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from playstar.sources.work import saved
 
 LEAF_VECTORS = 1000
+VISITS_AT_ONCE = 2000
 
 
 @dataclass
@@ -47,7 +48,7 @@ def build_tree(points: DataFrame, key: str, features: list[str]) -> VectorTree:
         if large.isEmpty():
             break
         width = {c: F.col(f"hi_{c}") - F.col(f"lo_{c}") for c in f}
-        widest, above = reduce(lambda a, b: F.when(b > a, b).otherwise(a), width.values()), F.lit(False)
+        widest, above = F.greatest(*width.values()), F.lit(False)
         for c in f:
             # Where at least half of the values are the greatest one, these go above and the others below.
             high = F.when(F.col(f"mid_{c}") < F.col(f"hi_{c}"), F.col(c) > F.col(f"mid_{c}")).otherwise(F.col(c) == F.col(f"hi_{c}"))
@@ -66,6 +67,24 @@ def _distances(asking: pd.DataFrame, others: pd.DataFrame, features: list[str])
     return np.sqrt(total)
 
 
+def _within_bounds(asking: pd.DataFrame, leaf: pd.DataFrame, features: list[str], k: int) -> pd.DataFrame:
+    """(vid, other, distance): of each asking vector the k nearest in a leaf sorted by vid, none beyond its bound."""
+    a, b, bound = asking[features].to_numpy(), leaf[features].to_numpy(), asking["bound"].to_numpy()
+    size_a, size_b = (a * a).sum(axis=1)[:, None], (b * b).sum(axis=1)[None, :]
+    # The product form is quick but rounded, so it only rules out what is clearly too far.
+    row, column = np.nonzero(size_a + size_b - 2 * (a @ b.T) <= (bound * bound)[:, None] + 1e-9 * (size_a + size_b))
+    total = np.zeros(len(row))
+    for i in range(len(features)):
+        difference = a[row, i] - b[column, i]
+        total += difference * difference
+    distance, vid, other = np.sqrt(total), asking["vid"].to_numpy(), leaf["vid"].to_numpy()
+    near = np.flatnonzero((distance <= bound[row]) & (vid[row] != other[column]))
+    near = near[np.lexsort((column[near], distance[near], row[near]))]
+    place = np.arange(len(near)) - np.searchsorted(row[near], row[near])
+    near = near[place < k]
+    return pd.DataFrame({"vid": vid[row[near]], "other": other[column[near]], "distance": distance[near]})
+
+
 def nearest_vectors(tree: VectorTree, k: int, asking: DataFrame | None = None) -> DataFrame:
     """(vid, other, distance): the k nearest other vectors of each vector, or of those in ``asking`` (column vid).
 
@@ -77,35 +96,42 @@ def nearest_vectors(tree: VectorTree, k: int, asking: DataFrame | None = None) -
     def bounds(leaf: pd.DataFrame) -> pd.DataFrame:
         found = leaf[leaf["asks"]]
         if found.empty or len(leaf) <= k:
-            return found.assign(bound=np.inf)[["vid", *f, "node", "bound"]]
+            return found.assign(bound=np.inf)[["vid", *f, "bound"]]
         # The smallest distance is the vector's own to itself.
-        return found.assign(bound=np.partition(_distances(found, leaf, f), k, axis=1)[:, k])[["vid", *f, "node", "bound"]]
-
-    def compared(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        distances = _distances(left, right, f)
-        row, column = np.nonzero(distances <= left["bound"].to_numpy()[:, None])
-        found = pd.DataFrame({"vid": left["vid"].to_numpy()[row], "other": right["vid"].to_numpy()[column], "distance": distances[row, column]})
-        found = found[found["vid"] != found["other"]].sort_values(["vid", "distance", "other"])
-        return found.groupby("vid", sort=False).head(k)
+        return found.assign(bound=np.partition(_distances(found, leaf, f), k, axis=1)[:, k])[["vid", *f, "bound"]]
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The vectors of a leaf come before those that visit it, so only one leaf is held at a time.
+        node, leaf = None, None
+        for batch in batches:
+            for at, part in batch.groupby("at", sort=False):
+                own = part[part["bound"].isna()]
+                if at != node:
+                    node, leaf = at, own
+                elif len(own):
+                    leaf = pd.concat([leaf, own])
+                visits = part[part["bound"].notna()]
+                if len(visits):
+                    leaf = leaf.sort_values("vid")
+                for start in range(0, len(visits), VISITS_AT_ONCE):
+                    yield _within_bounds(visits.iloc[start:start + VISITS_AT_ONCE], leaf, f, k)
 
     if asking is None:
         marked = tree.vectors.withColumn("asks", F.lit(True))
     else:
         marked = (tree.vectors.join(asking.select("vid").distinct().withColumn("asked", F.lit(True)), "vid", "left")
                   .withColumn("asks", F.col("asked").isNotNull()).drop("asked"))
-    bounded = saved(marked.groupBy("node").applyInPandas(bounds, f"vid {kind}, {columns}, node long, bound double"))
-    reach = bounded.groupBy(F.col("node").alias("leaf")).agg(
-        F.max("bound").alias("reach"), *(F.min(c).alias(f"from_{c}") for c in f), *(F.max(c).alias(f"to_{c}") for c in f))
-    at = reach.withColumn("at", F.lit(1).cast("long"))
+    bounded = saved(marked.groupBy("node").applyInPandas(bounds, f"vid {kind}, {columns}, bound double"))
+    visits = bounded.withColumn("at", F.lit(1).cast("long"))
     for level in tree.levels:
-        gaps = [F.greatest(F.col(f"lo_{c}") - F.col(f"to_{c}"), F.col(f"from_{c}") - F.col(f"hi_{c}"), F.lit(0.0)) for c in f]
+        gaps = [F.greatest(F.col(f"lo_{c}") - F.col(c), F.col(c) - F.col(f"hi_{c}"), F.lit(0.0)) for c in f]
         # A little more than the bound, as sums of squares are rounded.
-        near = F.sqrt(sum(gap * gap for gap in gaps)) <= F.col("reach") * (1 + 1e-9)
-        at = at.join(level, F.col("at") == F.col("parent")).where(near).select(*reach.columns, F.col("node").alias("at"))
-    pairs = saved(at.select("leaf", "at"))
-    left = bounded.withColumnRenamed("node", "leaf").join(pairs, "leaf").groupBy("leaf", "at")
-    right = tree.vectors.withColumnRenamed("node", "at").join(pairs, "at").groupBy("leaf", "at")
-    found = left.cogroup(right).applyInPandas(compared, f"vid {kind}, other {kind}, distance double")
+        near = F.sqrt(sum(gap * gap for gap in gaps)) <= F.col("bound") * (1 + 1e-9)
+        visits = (visits.join(F.broadcast(level), F.col("at") == F.col("parent")).where(near)
+                  .select(*bounded.columns, F.col("node").alias("at")))
+    own = tree.vectors.select("vid", *f, F.lit(None).cast("double").alias("bound"), F.col("node").alias("at"))
+    found = (own.unionByName(visits).repartition("at").sortWithinPartitions("at", F.asc_nulls_first("bound"))
+             .mapInPandas(compared, f"vid {kind}, other {kind}, distance double"))
     order = Window.partitionBy("vid").orderBy("distance", "other")
     return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).drop("place")
 

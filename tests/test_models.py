@@ -41,6 +41,26 @@ def test_knn_matches_brute_force_with_copies(spark, monkeypatch):
     assert np.allclose(merged.distance, merged.distance_e, atol=1e-12)
 
 
+def test_knn_sends_a_vector_only_to_the_leaves_it_may_have_neighbours_in(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "LEAF_VECTORS", 50)
+    # Made-up vectors: one in a hundred lies far from all others, which must not send its whole leaf far too.
+    x = np.random.default_rng(4).random((4000, 2))
+    x[::100] *= 30
+    df = spark.createDataFrame(pd.DataFrame(x, columns=FEATURES[:2]).assign(id=np.arange(len(x))))
+    compared = spark.sparkContext.accumulator(0)
+    within = similarity._within_bounds
+
+    def counted(asking, leaf, features, k):
+        compared.add(len(asking))
+        return within(asking, leaf, features, k)
+    monkeypatch.setattr(similarity, "_within_bounds", counted)
+    got = exact_knn(df, "id", FEATURES[:2], k=3).toPandas().sort_values(["id", "rank"])
+    distance = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
+    np.fill_diagonal(distance, np.inf)
+    assert (got.neighbor_id.to_numpy().reshape(-1, 3) == np.argsort(distance, axis=1)[:, :3]).all()
+    assert len(x) <= compared.value < 4 * len(x)
+
+
 def test_kmeans_matches_lloyd(spark):
     rng = np.random.default_rng(5)
     ids, x = _points(rng, 200)
