@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from playstar.operators.clustering import kmeans
@@ -35,46 +33,54 @@ def track_similarity_knn(spark: SparkSession, folder: str) -> DataFrame:
 def compute_unplayed_neighbours(pages: DataFrame, dim_tracks: DataFrame, count: int = 5) -> DataFrame:
     """For each listener, the stored tracks they have not played that sound most like one they have.
 
-    Each played vector is searched for its nearest vectors. A listener is done when the
-    last track found is nearer than the farthest vector that any search reached, as
-    nothing can then have been missed. For the others the searches go twice as far.
+    Each played vector is first searched for its two nearest vectors. A search goes four
+    times as far, again and again, while the farthest vector it reached is no farther than
+    the last track its listener would get, as it could then still miss something. That
+    soon leaves a few searches per listener, so what is compared grows with the plays.
     Distances are rounded to 9 decimals and ties go to the smaller track id.
     """
     tree = build_tree(feature_points(dim_tracks), "track_id", RATIO_FEATURES)
     points = numbered(tree.points, "vid", ["id"], "place")
     played = saved(unnest_items(pages, keep=("listener_id",)).select("listener_id", F.col("track.id").alias("id")).distinct()
                    .join(points, "id"))
-    vectors = saved(played.groupBy("listener_id", "vid").agg(F.min("id").alias("least_played"), F.count("*").alias("played")))
-    pending, found, reach = vectors, [], 4 * count
-    total = tree.vectors.count()
-    while True:
-        near = saved(nearest_vectors(tree, reach, pending).withColumn("distance", F.round("distance", 9)))
-        horizon = near.groupBy("vid").agg(F.when(F.count("*") >= reach, F.max("distance")).alias("horizon"))
-        limits = pending.join(horizon, "vid", "left").groupBy("listener_id").agg(F.min("horizon").alias("horizon"))
-        itself = pending.select("listener_id", F.col("vid").alias("other"), F.lit(0.0).alias("distance"), "least_played")
-        offers = (pending.join(near, "vid").select("listener_id", "other", "distance", "least_played").unionByName(itself)
-                  .groupBy("listener_id", "other").agg(F.min(F.struct("distance", "least_played")).alias("best")))
+    vectors = saved(played.groupBy("listener_id", "vid").agg(
+        F.min("id").alias("least_played"), F.count("*").alias("played"), F.max("m").alias("m")))
+    shared = points.where("m > 1").select(F.col("vid").alias("other"), "place", "id")
+    sizes = points.where("m > 1 AND place = 1").select(F.col("vid").alias("other"), "m")
+    own = vectors.where("m > 1").select("listener_id", F.col("vid").alias("other"), F.col("played").alias("skip"))
+    best = Window.partitionBy("listener_id").orderBy("best.distance", "id")
+
+    def unplayed(offers: DataFrame) -> DataFrame:
+        """(listener_id, id, best): the tracks of the offered vectors, without played ones."""
+        single = offers.where("m IS NULL").select("listener_id", F.col("other").alias("id"), "distance", "least_played")
         # Of the points that share a vector, the first ``count`` unplayed ones are among the first played + count.
-        own = vectors.select("listener_id", F.col("vid").alias("other"), F.col("played").alias("skip"))
-        places = F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce("skip", F.lit(0)) + count))
-        nearest = (offers.join(own, ["listener_id", "other"], "left").withColumn("place", places)
-                   .join(points.select(F.col("vid").alias("other"), "place", "id"), ["other", "place"])
-                   .join(played.select("listener_id", "id"), ["listener_id", "id"], "left_anti"))
-        order = Window.partitionBy("listener_id").orderBy("best.distance", "id")
-        ranked = saved(nearest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-                       .select("listener_id", "rank", "id", "best.distance", "best.least_played"))
-        last = ranked.groupBy("listener_id").agg(F.count("*").alias("tracks"), F.max("distance").alias("last"))
-        done = (limits.join(last, "listener_id", "left")
-                .where(F.col("horizon").isNull() | ((F.col("tracks") == count) & (F.col("last") < F.col("horizon")))).select("listener_id"))
-        done = saved(done)
-        found.append(ranked.join(done, "listener_id", "left_semi"))
-        pending = saved(pending.join(done, "listener_id", "left_anti"))
-        if reach >= total or pending.isEmpty():
+        places = F.explode(F.sequence(F.lit(1).cast("long"), F.least("m", F.coalesce("skip", F.lit(0)) + count)))
+        several = (offers.where("m IS NOT NULL").groupBy("listener_id", "other", "m")
+                   .agg(F.min(F.struct("distance", "least_played")).alias("best"))
+                   .join(own, ["listener_id", "other"], "left").withColumn("place", places).join(shared, ["other", "place"])
+                   .select("listener_id", "id", "best.*"))
+        return (single.unionByName(several).join(played.select("listener_id", "id"), ["listener_id", "id"], "left_anti")
+                .groupBy("listener_id", "id").agg(F.min(F.struct("distance", "least_played")).alias("best")))
+
+    # The copies of a played vector are at no distance from it.
+    found = unplayed(vectors.where("m > played").select(
+        "listener_id", F.col("vid").alias("other"), F.lit(0.0).alias("distance"), "least_played", "m"))
+    pending, reach = vectors.select("listener_id", "vid", "least_played"), 2
+    while True:
+        near = saved(nearest_vectors(tree, reach, pending).withColumn("distance", F.round("distance", 9)).join(sizes, "other", "left"))
+        offers = pending.join(near, "vid").select("listener_id", "other", "distance", "least_played", "m")
+        found = found.unionByName(unplayed(offers)).groupBy("listener_id", "id").agg(F.min("best").alias("best"))
+        found = saved(found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count))
+        # A search that got fewer vectors than it asked for has seen them all.
+        horizon = near.groupBy("vid").agg(F.count("*").alias("reached"), F.max("distance").alias("horizon")).where(F.col("reached") >= reach)
+        last = found.where(F.col("rank") == count).select("listener_id", F.col("best.distance").alias("last"))
+        pending = saved(pending.join(horizon, "vid").join(last, "listener_id", "left")
+                        .where(F.col("last").isNull() | (F.col("horizon") <= F.col("last"))).select("listener_id", "vid", "least_played"))
+        if pending.isEmpty():
             break
-        reach *= 2
-    return reduce(DataFrame.unionByName, found).select(
-        "listener_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias("track_id"), "distance",
-        F.col("least_played").alias("nearest_played_id"))
+        found, reach = found.drop("rank"), 4 * reach
+    return found.select("listener_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias("track_id"), "best.distance",
+                        F.col("best.least_played").alias("nearest_played_id"))
 
 
 def track_similarity_knn_unplayed(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playstar.operators import similarity
 from playstar.operators.ordering import numbered
+from playstar.plans import models
 from playstar.plans.history import TRACK_HISTORY_SQL, update_track_history
 from playstar.plans.listening_reports import compute_poll_interval_check
 from playstar.plans.models import compute_unplayed_neighbours
@@ -87,3 +88,23 @@ def test_unplayed_neighbours_of_copies_and_of_listeners_who_played_nearly_all(sp
         ranked = sorted((distance, t, p) for (distance, p), t in best)[:5]
         expected += [(listener, rank + 1, t, distance, p) for rank, (distance, t, p) in enumerate(ranked)]
     assert sorted(map(tuple, found)) == expected
+
+
+def test_few_searches_for_unplayed_neighbours_go_far(spark, monkeypatch):
+    # 400 made-up tracks on a line that grows denser towards its start; one listener played every second one.
+    values = {f"t{i:03d}": (i / 400) ** 2 for i in range(400)}
+    tracks = spark.createDataFrame([(i, "n", 1, "track", *[v if c == "energy" else 0.5 for c in RATIO_FEATURES], 1.0, 1, 1) for i, v in values.items()],
+                                   TRACKS.stored)
+    ids = sorted(values)[::2]
+    pages = spark.createDataFrame([page(1, 1, dt.datetime(2022, 9, 1), *[item(t, 1, None, None, None, None) for t in ids])], FEED_PAGE_SCHEMA)
+    offered, search = [], models.nearest_vectors
+
+    def counted(tree, k, asking):
+        offered.append(k * asking.count())
+        return search(tree, k, asking)
+    monkeypatch.setattr(models, "nearest_vectors", counted)
+    found = compute_unplayed_neighbours(pages, tracks).collect()
+    best = sorted((min((round(abs(values[t] - values[p]), 9), p) for p in ids), t) for t in values if t not in ids)
+    expected = sorted((distance, t, p) for (distance, p), t in best)[:5]
+    assert sorted((r["distance"], r["track_id"], r["nearest_played_id"]) for r in found) == expected
+    assert sum(offered) < 4 * len(ids)
