@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from playstar.sources.work import saved
+
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, component): the smallest node id of each connected component.
@@ -41,6 +43,14 @@ def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first())
 
 
+def _laid_out_shares(weighted: DataFrame, nodes: DataFrame, tasks: int) -> DataFrame:
+    """(from, to, share): the part of a node's rank that each of its edges passes on, partitioned and sorted by source."""
+    return (weighted.join(nodes.select(F.col("node").alias("src"), F.col("id").alias("from"), "out_weight"), "src")
+            .join(nodes.select(F.col("node").alias("dst"), F.col("id").alias("to")), "dst")
+            .select("from", "to", (F.col("weight") / F.col("out_weight")).alias("share"))
+            .repartition(tasks, "from").sortWithinPartitions("from").checkpoint(eager=True))
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
              max_rounds: int = 1000) -> DataFrame:
     """(node, pagerank) over a weighted directed graph (src, dst, weight).
@@ -48,36 +58,43 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
     Nodes are the edge ends. A node passes its rank along out-edges in
     proportion to weight; a node without out-edges spreads its rank evenly
     over all nodes. Iterates to the fixed point (L1 change below
-    ``tolerance``). Every round ends with a checkpoint, so a round's plan never
-    references the previous one; the rank held by nodes without out-edges and
-    the change are two scalars read from the checkpointed round.
+    ``tolerance``). Nodes are numbered and the edges laid out by source once, so
+    a round moves only ranks and what flows into each node. Every round ends with
+    a checkpoint, so a round's plan never references the previous one; the rank
+    held by nodes without out-edges and the change are two scalars read from the
+    checkpointed round.
     """
-    weighted = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-    out = weighted.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    share = (weighted.join(out, "src")
-             .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
-             .checkpoint(eager=True))
-    nodes = (edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
-             .distinct())
-    nodes = (nodes.join(out.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-             .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint(eager=True))
+    weighted = saved(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    ends = weighted.select(F.col("src").alias("node"), "weight").unionByName(
+        weighted.select(F.col("dst").alias("node"), F.lit(None).cast("double").alias("weight")))
+    nodes = saved(ends.groupBy("node").agg(F.sum("weight").alias("out_weight"))
+                  .withColumn("id", F.monotonically_increasing_id()))
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("pagerank"))
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    conf = edges.sparkSession.conf
+    tasks, adaptive = int(conf.get("spark.sql.shuffle.partitions")), conf.get("spark.sql.adaptive.enabled")
+    # A checkpoint of an adaptive plan forgets how its rows are laid out, and every round would shuffle the edges.
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        share = _laid_out_shares(weighted, nodes, tasks)
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+    ranks = nodes.select("id", F.col("out_weight").isNotNull().alias("has_out"), F.lit(1.0 / n).alias("rank"))
+    dangling = nodes.where(F.col("out_weight").isNull()).count() / n
     for _ in range(max_rounds):
-        inflow = (share.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("share") * F.col("rank")).alias("inflow")))
+        inflow = (share.join(ranks.select(F.col("id").alias("from"), "rank"), "from")
+                  .select(F.col("to").alias("id"), (F.col("share") * F.col("rank")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.join(inflow, "node", "left")
-               .select("node", "has_out", F.col("rank").alias("old"),
-                       (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
+        held = ranks.select("id", F.lit(0.0).alias("inflow"), "has_out", F.col("rank").alias("old"))
+        new = (inflow.unionByName(held, allowMissingColumns=True).groupBy("id")
+               .agg(F.sum("inflow").alias("inflow"), F.max("has_out").alias("has_out"), F.max("old").alias("old"))
+               .select("id", "has_out", "old", (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"))
                .checkpoint(eager=True))
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
                         F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling")).first()
-        ranks = new.select("node", "has_out", "rank")
+        ranks = new.select("id", "has_out", "rank")
         dangling = stats["dangling"]
         if stats["delta"] < tolerance:
-            return ranks.select("node", F.col("rank").alias("pagerank"))
+            return nodes.join(ranks, "id").select("node", F.col("rank").alias("pagerank"))
     raise RuntimeError(f"PageRank still changes by {stats['delta']} after {max_rounds} rounds")

@@ -103,6 +103,24 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[n] - r[idx[n]]) < 1e-10
 
 
+def test_pagerank_rounds_do_not_move_the_edges(spark, monkeypatch):
+    edges = spark.range(300).selectExpr("cast(id % 40 as string) src", "cast(id * 7 % 41 as string) dst", "1.0D weight")
+    plans, kind = [], type(edges)
+    checkpoint = kind.checkpoint
+
+    def noted(table, eager=True):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(table, eager)
+    monkeypatch.setattr(kind, "checkpoint", noted)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert abs(pagerank(edges, tolerance=1e-3).agg({"pagerank": "sum"}).first()[0] - 1) < 1e-9
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plans[-1].count("Exchange hashpartitioning") == 2  # The ranks by source, and the flow by target.
+
+
 def test_session_pairs_split_into_blocks_match_single_block(spark):
     import datetime as dt
 
