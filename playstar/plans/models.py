@@ -8,6 +8,7 @@ from playstar.operators.clustering import kmeans
 from playstar.operators.graph import connected_components, pagerank
 from playstar.operators.listening import listener_plays
 from playstar.operators.ordering import numbered
+from playstar.operators.recommending import best_unplayed
 from playstar.operators.similarity import build_tree, exact_knn, nearest_vectors
 from playstar.operators.unnest import unnest_items, valid_items
 from playstar.plans.common import feed, tables
@@ -200,10 +201,9 @@ def compute_next_track_recommendations(pages: DataFrame, per_listener: int = 10,
     """Top tracks per listener that they have not played, by implicit-feedback ALS.
 
     Play counts per (listener, track) are the implicit ratings. Track ids get
-    dense integer numbers, which are written once so that every join sees the same. To return ``per_listener`` unplayed tracks exactly, each
-    listener asks for ``per_listener`` plus their own number of played tracks;
-    listeners are grouped by that count rounded up to a power of two, so the
-    over-fetch stays within a factor of two.
+    dense integer numbers, which are written once so that every join sees the same.
+    Listeners and tracks are scored block by block, and what a listener played is left
+    out there, so only ``per_listener`` tracks per listener leave each block.
     """
     from pyspark.ml.recommendation import ALS
 
@@ -215,23 +215,11 @@ def compute_next_track_recommendations(pages: DataFrame, per_listener: int = 10,
                .checkpoint(eager=True))
     model = ALS(userCol="user", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=16,
                 maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop").fit(ratings)
-    played = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("played"))
-    want = F.pow(F.lit(2), F.ceil(F.log2(F.col("played") + per_listener))).cast("int")
-    asks = played.select("user", want.alias("ask")).checkpoint(eager=True)
-    parts = []
-    for (ask,) in asks.select("ask").distinct().collect():
-        subset = asks.where(F.col("ask") == ask).select("user")
-        recs = model.recommendForUserSubset(subset, int(ask))
-        parts.append(recs.select("user", F.posexplode("recommendations").alias("pos", "rec"))
-                     .select("user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score")))
-    candidates = parts[0]
-    for part in parts[1:]:
-        candidates = candidates.unionByName(part)
-    unplayed = candidates.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-    order = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))
-    top = unplayed.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= per_listener)
-    return (top.join(users, "user").join(indexed.withColumnRenamed("item", "item"), "item")
-            .select("listener_id", "rank", "track_id", F.col("score").cast("double").alias("score")))
+    user_factors, item_factors = (factors.select(F.col("id").alias(name), "features")
+                                  for factors, name in ((model.userFactors, "user"), (model.itemFactors, "item")))
+    top = best_unplayed(user_factors, item_factors, ratings.select("user", "item"), per_listener)
+    return (top.join(users, "user").join(indexed, "item")
+            .select("listener_id", F.col("rank").cast("int").alias("rank"), "track_id", F.col("score").cast("double").alias("score")))
 
 
 def next_track_recommendations(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from playstar.operators import similarity
+from playstar.operators import recommending, similarity
 from playstar.operators.clustering import kmeans
 from playstar.operators.graph import connected_components, pagerank
 from playstar.operators.similarity import exact_knn
@@ -121,6 +121,24 @@ def test_pagerank_rounds_do_not_move_the_edges(spark, monkeypatch):
     assert plans[-1].count("Exchange hashpartitioning") == 2  # The ranks by source, and the flow by target.
 
 
+def test_best_unplayed_matches_brute_force_over_blocks(spark, monkeypatch):
+    for name, size in (("USER_BLOCK", 7), ("ITEM_BLOCK", 11), ("SCORED_USERS", 3)):
+        monkeypatch.setattr(recommending, name, size)
+    rng = np.random.default_rng(8)
+    a, b = rng.integers(-3, 4, (20, 4)).astype(np.float32), rng.integers(-3, 4, (50, 4)).astype(np.float32)
+    played = rng.random((20, 50)) < 0.3
+    played[3, 2:] = True  # Only two items are left for this user.
+    users, items = (spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(m)], f"{name} int, features array<float>")
+                    for name, m in (("user", a), ("item", b)))
+    pairs = spark.createDataFrame([(int(u), int(i)) for u, i in np.argwhere(played)], "user int, item int")
+    got = sorted((r["user"], r["rank"], r["item"], r["score"]) for r in recommending.best_unplayed(users, items, pairs, 4).collect())
+    expected = []
+    for u, scores in enumerate(a @ b.T):
+        ranked = sorted((-float(s), i) for i, s in enumerate(scores) if not played[u, i])[:4]
+        expected += [(u, rank + 1, i, -s) for rank, (s, i) in enumerate(ranked)]
+    assert got == expected
+
+
 def test_session_pairs_split_into_blocks_match_single_block(spark):
     import datetime as dt
 
