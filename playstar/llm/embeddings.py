@@ -27,7 +27,6 @@ COSINE = 0.95
 NEIGHBOURS = 8
 MISSED_SHARE = 1e-3
 BLOCK_VECTORS = 2_000
-CENTRE_VECTORS = 256
 _SIGNATURE_BITS = 256
 _CROWD_SIGNATURE_BITS = 1024
 
@@ -119,21 +118,31 @@ def _crowds(pairs: DataFrame, neighbours: int) -> DataFrame:
     return saved(connected_components(near, crowded))
 
 
+def _unit_sums(batches):
+    """(crowd, vectors, added, total): the sum of the unit vectors that a batch has of each crowd, and their number."""
+    for batch in batches:
+        for rows, matrix in _matrices(batch):
+            crowd, sizes = (batch.column(name).to_numpy()[rows] for name in ("crowd", "vectors"))
+            order = np.argsort(crowd, kind="stable")
+            _, head, added = np.unique(crowd[order], return_index=True, return_counts=True)
+            total = np.add.reduceat(_unit(matrix)[order], head, axis=0)
+            yield pa.record_batch([pa.array(crowd[order][head]), pa.array(sizes[order][head]), pa.array(added), pa.array(list(total))],
+                                  ["crowd", "vectors", "added", "total"])
+
+
 def _centres(crowds: DataFrame, vectors: DataFrame, cosine: float, neighbours: int) -> DataFrame:
     """(crowd, centre, passes, angle) of the crowds that passes search with fewer comparisons than there are pairs.
 
-    A centre is the mean of about CENTRE_VECTORS unit vectors. It only steers the search, as links are
-    verified by the vectors themselves. Seen from there, two vectors of a link are as far apart as before
+    A centre is the mean of all unit vectors of its crowd. Seen from there, two vectors of a link are as far apart as before
     but nearer to the eye, so that their ``angle`` (as a share of a half turn) is wider.
     """
     sizes = crowds.groupBy(F.col("component").alias("crowd")).agg(F.count("*").alias("vectors")).where(
         F.col("vectors") > 2 * neighbours * passes_needed(2, cosine, neighbours))
-    some = (crowds.select(F.col("node").alias("vec_id"), F.col("component").alias("crowd")).join(sizes, "crowd")
-            .where(F.pmod(F.xxhash64("vec_id"), "vectors") < CENTRE_VECTORS).join(vectors, "vec_id"))
-    scaled = F.transform("embedding", lambda x: x / F.array_max(F.transform("embedding", F.abs)))
-    length = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
-    means = (some.withColumn("scaled", scaled).select("crowd", "vectors", length.alias("length"), F.posexplode("scaled"))
-             .groupBy("crowd", "vectors", "pos").agg(F.avg(F.col("col") / F.col("length")).alias("mean")))
+    members = (crowds.select(F.col("node").alias("vec_id"), F.col("component").alias("crowd")).join(sizes, "crowd")
+               .join(vectors, "vec_id").select("crowd", "vectors", "embedding"))
+    means = (members.mapInArrow(_unit_sums, "crowd long, vectors long, added long, total array<double>")
+             .select("crowd", "vectors", "added", F.posexplode("total")).groupBy("crowd", "vectors", "pos")
+             .agg((F.sum("col") / F.sum("added")).alias("mean")))
     centres = means.groupBy("crowd", "vectors").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("pos", "mean"))), lambda x: x["mean"]).alias("centre"),
         (1 - F.sum(F.col("mean") * F.col("mean"))).alias("spread"))

@@ -125,3 +125,11 @@ def test_captures_follow_the_lists_of_their_day(spark):
     got = url_filters.judge_captures(spark.createDataFrame(
         [(i, u, day(d)) for i, (u, d) in enumerate(urls)], "id int, url string, fetched_at timestamp_ntz"), entries)
     assert [r.matched_lists for r in got.orderBy("id").collect()] == [[], ["ads"], ["ads"], [], ["ads", "spam"], [], [], []]
+
+
+def test_the_centre_of_a_crowd_is_the_mean_of_all_its_vectors(spark):
+    x = np.random.default_rng(6).standard_normal((1500, 8)) * 0.7 + 1  # Made-up vectors around one direction.
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    crowds = spark.range(len(x)).selectExpr("id AS node", "0L AS component")
+    centre = embeddings._centres(crowds, vectors, 0.95, 8).first()["centre"]
+    assert np.allclose(centre, (x / np.linalg.norm(x, axis=1, keepdims=True)).mean(axis=0), atol=1e-12)
