@@ -91,26 +91,22 @@ def _span_batch(ids: pa.Array, starts: pa.Array, offsets: np.ndarray, stretch: n
                             pa.array(place[tail] + shift + length)], ["row", "start", "end"])
 
 
-def _counted_strings(length: int):
-    """(rank, string, positions): how often each string occurs in a block, for first ranks too large for one task."""
-    def count(batches):
+def _placed_strings(length: int):
+    """(string, positions, row, start, end): the spans that each string covers in a stretch, and how often it starts there."""
+    def place(batches):
         hasher = RunHasher()
-        for first, data, offsets in text_blocks(batches, "rank"):
-            stretch, _, strings = _strings(length, data, offsets, hasher)
-            strings, at, positions = np.unique(strings, return_index=True, return_counts=True)
-            yield pa.record_batch([first.take(pa.array(stretch[at])), as_long(strings), pa.array(positions)],
-                                  ["rank", "string", "positions"])
-    return count
-
-
-def _listed_spans(length: int):
-    def find(batches):
-        hasher = RunHasher()
-        for ids, starts, lists, data, offsets in text_blocks(batches, "row", "start", "strings"):
-            stretch, place, strings = _strings(length, data, offsets, hasher)
-            shared = _listed(stretch, strings, lists)
-            yield _span_batch(ids, starts, offsets, stretch[shared], place[shared], length)
-    return find
+        for ids, starts, data, offsets in text_blocks(batches, "row", "start"):
+            stretch, at, strings = _strings(length, data, offsets, hasher)
+            order = np.lexsort((strings, stretch))
+            stretch, at, strings = stretch[order], at[order], strings[order]
+            apart = (stretch[1:] != stretch[:-1]) | (strings[1:] != strings[:-1]) | (np.diff(at) > length)
+            head = np.flatnonzero(np.concatenate([[True], apart])[:len(stretch)])
+            positions = np.diff(np.append(head, len(stretch)))
+            shift = starts.to_numpy()[stretch[head]] - offsets[stretch[head]]
+            yield pa.record_batch(
+                [as_long(strings[head]), pa.array(positions), ids.take(pa.array(stretch[head])), pa.array(at[head] + shift),
+                 pa.array(at[head + positions - 1] + shift + length)], ["string", "positions", "row", "start", "end"])
+    return place
 
 
 def _shared_spans(length: int):
@@ -171,7 +167,8 @@ def remove_repeated_strings(documents: DataFrame, length: int = STRING_BYTES,
     same document too; every byte under one goes, from all its places. Null
     texts are empty. Document ids must be unique, as rows are matched by them.
     A first rank with more than ``group_stretches`` stretches is too large to be
-    sorted in one task: Spark counts its strings instead.
+    sorted in one task: Spark counts its strings instead, and each stretch meets
+    only the strings that it has itself.
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = documents.withColumnRenamed("doc_id", "row")
@@ -189,12 +186,10 @@ def remove_repeated_strings(documents: DataFrame, length: int = STRING_BYTES,
 
     spans = (stretches("small_ranks").repartition("rank").sortWithinPartitions("rank")
              .mapInArrow(_shared_spans(length), "row long, start long, end long"))
-    large = stretches("large_ranks")
-    strings = (large.select("rank", "text").mapInArrow(_counted_strings(length), "rank long, string long, positions long")
-               .groupBy("rank", "string").agg(F.sum("positions").alias("positions")).where("positions > 1")
-               .groupBy("rank").agg(F.collect_list("string").alias("strings")))
-    spans = spans.unionByName(large.join(strings, "rank").select("row", "start", "strings", "text").mapInArrow(
-        _listed_spans(length), "row long, start long, end long"))
+    placed = stretches("large_ranks").select("row", "start", "text").mapInArrow(
+        _placed_strings(length), "string long, positions long, row long, start long, end long")
+    repeated = placed.groupBy("string").agg(F.sum("positions").alias("positions")).where("positions > 1")
+    spans = spans.unionByName(placed.join(repeated, "string", "left_semi").select("row", "start", "end"))
     found = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     nothing = F.array().cast("array<struct<start:bigint,end:bigint>>")
     return (rows.join(found, "row", "left")

@@ -78,6 +78,16 @@ def test_unique_text_between_repeated_strings_stays(spark):
             assert (r.n_removed, r.n_spans) == (len(gone), 2)
 
 
+def test_a_line_in_many_copied_texts_takes_little_memory(spark):
+    # Made-up texts around one fixed line, each there twice: as many strings to look for as places to look in.
+    rng = random.Random(5)
+    line = "".join(rng.choice("ijklmnop ") for _ in range(150))
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(120)) for _ in range(1000)]
+    table = spark.createDataFrame([(i, t + line + t) for i, t in enumerate(texts * 2)], "doc_id long, text string")
+    found = repeats.remove_repeated_strings(table, group_stretches=1000)
+    assert found.agg(F.count("*"), F.sum("n_removed"), F.sum("n_spans")).first() == (2000, 2000 * 390, 2000)
+
+
 def test_passages_of_earlier_documents_are_removed(documents, texts):
     first: dict[tuple, int] = {}
     split = {i: words(t) for i, t in texts.items()}
