@@ -1,6 +1,6 @@
 """Find and remove benchmark passages in training documents with an FM-index per shard.
 
-Every task indexes its own documents, a shard of a few megabytes at a time: it
+Every task indexes its own documents, a shard of half a megabyte at a time: it
 numbers the words that occur in the benchmark, sorts the suffixes of the
 remaining word runs, and keeps the Burrows-Wheeler transform in a wavelet
 matrix. All benchmark phrases are then searched backwards at once, and their
@@ -22,7 +22,7 @@ from playstar.llm.columns import put_back, set_aside
 from playstar.llm.text import RunHasher, covered, lower_ascii, non_alphanumeric, owners, text_blocks, word_bounds
 
 PART_BYTES = 4 << 20
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 19
 SAMPLE_STEP = 8
 _END, _GAP, _FIRST_WORD = 0, 1, 2
 SPANS = "array<struct<first_word:int,end_word:int,start:int,end:int>>"

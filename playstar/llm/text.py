@@ -13,7 +13,8 @@ import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-BLOCK_BYTES = 1 << 20
+# The arrays made of a block take about a hundred times its size, in every Python worker.
+BLOCK_BYTES = 1 << 18
 
 
 def spaces() -> np.ndarray:

@@ -5,10 +5,13 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,3 +214,15 @@ def test_empty_tables_give_empty_results(spark):
                    similarity_join.similar_documents(empty), line_chunks.remove_repeated_chunks(empty),
                    packing.pack(spark.createDataFrame([], "doc_id long, piece int, start long, length long, ids_crc32 long"))):
         assert result.count() == 0
+
+
+def test_the_search_for_passages_needs_little_memory():
+    rng = random.Random(1)
+    texts = pa.record_batch({"text": pa.array([" ".join(rng.choice(WORDS) for _ in range(500)) for _ in range(1500)])})
+    phrases = decontamination.phrase_table([("a", " ".join(WORDS[:40]))], 10)
+    tracemalloc.start()
+    try:
+        assert sum(found.num_rows for found in decontamination._search(SimpleNamespace(value=phrases))([texts])) == 1500
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
