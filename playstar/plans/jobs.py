@@ -131,11 +131,18 @@ def plan_history(spec: TableSpec, staged: DataFrame, stored: DataFrame) -> DataF
     return absent_keys(picked, known_keys(picked, stored, spec.key, spec.null_safe_key), spec.key, spec.null_safe_key)
 
 
-def _load_days(staged: dict[str, DataFrame], warehouse: Warehouse, run_dates: list[dt.date]) -> dict[tuple, int]:
-    """Append what each of the days adds, oldest first, dimensions before plays; rows by (run_date, table)."""
-    return warehouse.append_by_day({
-        spec.name: to_warehouse_rows(spec, plan_history(spec, staged[spec.staged_name], warehouse.read(spec.name)), ("run_date",))
-        for spec in STAR_SCHEMA}, run_dates)
+def _load_days(staged: dict[str, DataFrame], warehouse: Warehouse, run_dates: list[dt.date],
+               new_plays: DataFrame | None = None) -> dict[tuple, int]:
+    """Append what each of the days adds, oldest first, dimensions before plays; rows by (run_date, table).
+
+    ``new_plays`` are the plays to append, one row each, if the caller has found them already.
+    """
+    def new(spec: TableSpec) -> DataFrame:
+        if spec is PLAYS and new_plays is not None:
+            return new_plays
+        return plan_history(spec, staged[spec.staged_name], warehouse.read(spec.name))
+
+    return warehouse.append_by_day({spec.name: to_warehouse_rows(spec, new(spec), ("run_date",)) for spec in STAR_SCHEMA}, run_dates)
 
 
 def load_staged_history(spark: SparkSession, staged: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
@@ -235,25 +242,24 @@ def ingest_with_quarantine(spark: SparkSession, pages: DataFrame, answers: Answe
         staged = _stage_days(passing, answers.read(), staging, run_dates)
         landed = {row["run_date"]: row for row in items.groupBy("run_date").agg(
             F.count("*").alias("items"), F.count("reason").alias("quarantined")).collect()}
-        # One row per play: its first item, and how many items each day has.
+        # One row per play: its first item, the day of each of its items, and whether it was stored before.
         plays = extract.extract_plays(passing, ("run_date", "fetched_at", "page_id", "item_index"))
-        firsts = saved(plays.groupBy("play_id").agg(F.min_by(
+        firsts = plays.groupBy("play_id").agg(F.min_by(
             F.struct("track_id", "album_id", "artist_id", "played_at", "run_date"),
-            F.struct("fetched_at", "page_id", "item_index")).alias("first")).select("play_id", "first.*"))
-        by_day = saved(plays.groupBy("play_id", "run_date").count())
+            F.struct("fetched_at", "page_id", "item_index")).alias("first"), F.collect_list("run_date").alias("days"))
+        stored = known_keys(staged[PLAYS.staged_name], warehouse.read(PLAYS.name), "play_id", null_safe=False).distinct()
+        fates = saved(firsts.join(stored.withColumn("stored", F.lit(True)), "play_id", "left")
+                      .select("play_id", "first.*", "days", "stored"))
     finally:
         items.unpersist()
-    stored = known_keys(firsts, warehouse.read(PLAYS.name), "play_id", null_safe=False).withColumn("stored", F.lit(True))
-    fates = {row["run_date"]: row for row in by_day.join(stored, "play_id", "left").groupBy("run_date").agg(
-        F.sum("count").alias("passing"), F.coalesce(F.sum(F.when(F.col("stored"), F.col("count"))), F.lit(0)).alias("stored")).collect()}
-    counts = _load_days(staged | {PLAYS.staged_name: firsts}, warehouse, run_dates)
+    stored_items = dict(fates.where("stored").select(F.explode("days").alias("run_date")).groupBy("run_date").count().collect())
+    counts = _load_days(staged, warehouse, run_dates, fates.where("stored is null").drop("days", "stored"))
     rows = []
     for day in run_dates:
-        landed_then, fate = landed.get(day), fates.get(day)
-        passed, known = (fate["passing"], fate["stored"]) if fate else (0, 0)
-        inserted = counts.get((day, PLAYS.name), 0)
-        rows.append((day, *((landed_then["items"], landed_then["quarantined"]) if landed_then else (0, 0)),
-                     known, inserted, passed - known - inserted))
+        landed_then = landed.get(day)
+        all_items, rejected_items = (landed_then["items"], landed_then["quarantined"]) if landed_then else (0, 0)
+        known, inserted = stored_items.get(day, 0), counts.get((day, PLAYS.name), 0)
+        rows.append((day, all_items, rejected_items, known, inserted, all_items - rejected_items - known - inserted))
     return spark.createDataFrame(rows, "landed_date date, landed_items bigint, quarantined_items bigint, stored_items bigint, "
                                        "inserted_plays bigint, repeated_items bigint")
 

@@ -99,6 +99,18 @@ def test_an_interrupted_load_leaves_whole_days(spark, tmp_path, monkeypatch):
     assert {name: len(rows) for name, rows in places.rows().items()} == {"dim_albums": 3, "dim_artists": 2, "dim_tracks": 3, "fct_plays": 4}
 
 
+def test_plays_are_saved_once_while_items_are_accounted_for(spark, tmp_path, monkeypatch):
+    places, saved_plays = Places(spark, tmp_path, answers_as_service(features(spark, []))), []
+
+    def counted(table, saved=jobs.saved):
+        saved_plays.extend([table.columns] * ("play_id" in table.columns))
+        return saved(table)
+    monkeypatch.setattr(jobs, "saved", counted)
+    jobs.ingest_with_quarantine(spark, landed(spark)[0], places.answers, places.staging, places.warehouse,
+                                VersionedTable(spark, str(tmp_path / "quarantine")))
+    assert len(saved_plays) == 1
+
+
 def test_every_item_has_one_fate(spark, tmp_path):
     places = Places(spark, tmp_path, answers_as_service(features(spark, [])))
     bad_time = item("t7", 1, "a7", "2020", ["r1"], "yesterday")
