@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 
 from playstar.sources import fs
 
+# Keys are hashes and random ids, which Spark's default codec hardly shrinks.
+COMPRESSION = "zstd"
+
 
 class ConcurrentChange(RuntimeError):
     """A table lost data folders that a rewrite had read, so the rewrite can't take effect."""
@@ -56,7 +59,7 @@ class VersionedTable:
         ``values``, such as ``/day=2026-06-01``, goes into the folder's name, by which it can be found and replaced.
         """
         folder = f"data-{uuid4().hex}{values}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.parquet(f"{self.path}/{folder}", compression=COMPRESSION)
         return folder
 
     def write_by(self, rows: DataFrame, column: str) -> dict[str, str]:
@@ -66,7 +69,7 @@ class VersionedTable:
         several tasks: Spark joins small partitions and splits large ones.
         """
         folder = f"data-{uuid4().hex}"
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self.path}/{folder}")
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(f"{self.path}/{folder}", compression=COMPRESSION)
         return {name.partition("=")[2]: f"{folder}/{name}" for name in fs.list_names(self.spark, f"{self.path}/{folder}")
                 if name.startswith(f"{column}=")}
 
